@@ -104,3 +104,13 @@ def refresh_labels(spark: SparkSession, land: Landing, path: str) -> VersionedHi
     store = VersionedHistory(spark, path)
     store.upsert(label_rows(land).distinct())
     return store
+
+
+def upsert_batch(store: DatedHistory | VersionedHistory, batch: DataFrame) -> None:
+    """Upsert one new batch into a stored history: a batch row replaces the stored row
+    of its key; within the batch a later run (then a later list position) wins.
+    Labels take the distinct union. An empty batch leaves the table as it is."""
+    if isinstance(store, VersionedHistory):
+        store.upsert(batch)
+    else:
+        store.upsert(batch, batch_wins=True)

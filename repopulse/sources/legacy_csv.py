@@ -113,7 +113,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         F.when(F.exists(needed, lambda n: _field(n).isNull()), F.lit("too few fields"))
         .when(
             F.array_contains(needed, "date")
-            & (~date_text.rlike(ISO_DATE) | F.try_to_date(date_text, F.lit("yyyy-MM-dd")).isNull()),
+            & (~date_text.rlike(ISO_DATE) | F.try_to_date(date_text, "yyyy-MM-dd").isNull()),
             F.lit("date is not ISO yyyy-MM-dd"),
         )
         .when(F.exists(counts, lambda n: ~parse_count(_field(n))[1]), F.lit("count is not integral"))
