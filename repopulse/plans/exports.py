@@ -19,6 +19,9 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",
+    # Nulls are written as a NUL character so that an empty string reads back as an
+    # empty string rather than as null.
+    "nullValue": "\u0000",
 }
 
 
