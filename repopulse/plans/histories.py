@@ -10,7 +10,6 @@ is the distinct union of every run's rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from repopulse.operators.extract import (
     daily_commits,

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from repopulse.operators import audit, extract, identity, reports
 from repopulse.operators.selection import runs_fetching, select_repos as _select_repos
 from repopulse.operators.upsert import keep_last
-from repopulse.plans.histories import LOOKBACK_DAYS, commits_batches, refresh_dated, refresh_labels
-from repopulse.plans.store import DatedHistory, VersionedHistory
+from repopulse.plans.histories import LOOKBACK_DAYS, batches, fold, label_rows, refresh_dated, refresh_labels
+from repopulse.plans.store import DatedHistory
+from repopulse.schemas import HISTORY_COLUMNS, column_names
 from repopulse.session import job_dir
 from repopulse.sources import Landing, accepted_responses, rejected_responses
 
@@ -164,10 +165,24 @@ def refresh_labels_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return refresh_labels(spark, land, job_dir(spark, "labels_history")).read()
 
 
+def history_rows(spark: SparkSession, base_dir: str, metric: str) -> DataFrame:
+    """The rows a refresh of ``metric`` stores, computed without writing them.
+
+    Reports over the landed runs use this plan directly; ``refresh_*`` jobs write the
+    same rows as the stored history.
+    """
+    land = _land(spark, base_dir)
+    if metric == "labels":
+        return label_rows(land).distinct()
+    by_site = metric == "referrers_by_site"
+    base = "referrers" if by_site else metric
+    return fold(batches(land, metric), base, by_site).select(*column_names(HISTORY_COLUMNS[base]))
+
+
 def commit_erosion_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Days whose stored commit count is below the distinct commits the batches saw."""
     land = _land(spark, base_dir)
-    history = refresh_dated(spark, land, "commits", job_dir(spark, "commits_history")).read()
+    history = history_rows(spark, base_dir, "commits")
     seen = (
         extract.run_commits(
             land.fetch_runs, land.repo_listings, land.commit_payloads, days=LOOKBACK_DAYS, metric="commits"
@@ -210,60 +225,60 @@ def current_label_hierarchy(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def commit_share(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.commit_share(refresh_commits_history(spark, base_dir))
+    return reports.commit_share(history_rows(spark, base_dir, "commits"))
 
 
 def commit_share_dense(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.commit_share_dense(refresh_commits_history(spark, base_dir))
+    return reports.commit_share_dense(history_rows(spark, base_dir, "commits"))
 
 
 def commit_stack(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.commit_stack(refresh_commits_history(spark, base_dir))
+    return reports.commit_stack(history_rows(spark, base_dir, "commits"))
 
 
 def views_series(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.views_series(refresh_views_history(spark, base_dir))
+    return reports.views_series(history_rows(spark, base_dir, "views"))
 
 
 def cumulative_clones(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.cumulative_clones(refresh_clones_history(spark, base_dir))
+    return reports.cumulative_clones(history_rows(spark, base_dir, "clones"))
 
 
 def top_referrers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top ten sites by views summed over the whole referrer history."""
-    return reports.top_sites(reports.site_totals(refresh_referrers_history(spark, base_dir)))
+    return reports.top_sites(reports.site_totals(history_rows(spark, base_dir, "referrers")))
 
 
 def top_referrers_latest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top ten sites over each repository's newest snapshot only."""
-    rows = reports.latest_snapshot_rows(refresh_referrers_history(spark, base_dir))
+    rows = reports.latest_snapshot_rows(history_rows(spark, base_dir, "referrers"))
     return reports.top_sites(reports.site_totals(rows))
 
 
 def approx_top_referrers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top ten sites with views and shares as floating-point estimates."""
-    top = reports.top_sites(reports.approx_site_totals(refresh_referrers_history(spark, base_dir)))
+    top = reports.top_sites(reports.approx_site_totals(history_rows(spark, base_dir, "referrers")))
     return top.select("site", F.col("views").cast("double").alias("views"), "share_pct", "rank")
 
 
 def referrer_site_totals(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.site_totals(refresh_referrers_history(spark, base_dir))
+    return reports.site_totals(history_rows(spark, base_dir, "referrers"))
 
 
 def label_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.label_counts(refresh_labels_history(spark, base_dir))
+    return reports.label_counts(history_rows(spark, base_dir, "labels"))
 
 
 def label_hierarchy(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.label_hierarchy(reports.label_counts(refresh_labels_history(spark, base_dir)))
+    return reports.label_hierarchy(reports.label_counts(history_rows(spark, base_dir, "labels")))
 
 
 def label_colors(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.label_colors(refresh_labels_history(spark, base_dir))
+    return reports.label_colors(history_rows(spark, base_dir, "labels"))
 
 
 def general_latest(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.general_latest(refresh_general_history(spark, base_dir))
+    return reports.general_latest(history_rows(spark, base_dir, "general"))
 
 
 __all__ = [n for n in dir() if not n.startswith("_")]

@@ -18,9 +18,11 @@ def _utc_date(expr: str) -> str:
 
 COMMITTER_DATE = "struct_extract(struct_extract(c.\"commit\", 'committer'), 'date')"
 
-# Usable runs and selected repositories.
+# Usable runs and selected repositories. RUN_FILTER narrows the runs seen, e.g. to
+# replay the histories as they stood at some date.
+RUN_FILTER = "{run_filter}"
 BASE_CTES = f"""
-runs AS (SELECT * FROM fetch_runs WHERE status <> 'failed'),
+runs AS (SELECT * FROM fetch_runs WHERE status <> 'failed' AND ({RUN_FILTER})),
 sel_l AS (
   SELECT l.run_id, l.full_name AS repo, any_value(l.repo_id) AS repo_id,
          any_value(l.open_issues_count) AS open_issues_count,
@@ -147,13 +149,21 @@ issue_labels AS (
 ),
 refresh_labels AS (SELECT DISTINCT repo, label, issue_nr FROM issue_labels)"""
 
-ALL_CTES = (
+CTES_TEMPLATE = (
     "WITH " + BASE_CTES.strip() + ","
     + _traffic_ctes("views", "view_traffic") + ","
     + _traffic_ctes("clones", "clone_traffic") + ","
     + REFERRER_CTES + "," + GENERAL_CTES + "," + LABEL_CTES + "\n"
 )
 
+
+def ctes(run_filter: str = "TRUE") -> str:
+    """The shared CTEs, seeing only runs that meet ``run_filter`` (a SQL predicate)."""
+    return CTES_TEMPLATE.replace("{run_filter}", run_filter)
+
+
+ALL_CTES = ctes()
+
 COLOR_CASE = "CASE {col} " + " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in LABEL_COLORS.items()) + " END"
 
 

@@ -83,36 +83,30 @@ class DatedHistory:
             .parquet(self.path)
         )
 
-    def touched_dates(self, batch: DataFrame) -> list:
-        # A batch spans a bounded number of calendar days (the look-back window per
-        # run), so this list stays small however many rows the batch has.
-        return [r[0] for r in batch.select("date").distinct().collect()]
-
     def upsert(
         self,
         batch: DataFrame,
         order: Sequence[str | Column] = RUN_ORDER,
         batch_wins: bool = True,
-    ) -> int:
-        """Fold ``batch`` into the table; returns the number of touched dates.
+    ) -> None:
+        """Fold ``batch`` into the table, rewriting only the dates it touches.
 
         With ``batch_wins`` (the history's own rule) a batch row replaces the stored
         row of its key whatever its run. Without it, stored and batch rows compete by
         ``order`` only, and the batch wins ties, which makes replays idempotent and
         lets a late-landing older run lose to a newer run already applied.
-        An empty batch leaves the table untouched.
+
+        Stored rows are read through a semi join with the batch's distinct dates. That
+        set is bounded by the calendar span of one batch, so it is broadcast, and
+        dynamic partition pruning then reads only the touched date partitions. An
+        empty batch writes no partition, so the table is left exactly as it is.
         """
-        dates = self.touched_dates(batch)
-        if not dates:
-            return 0
-        old = self.read_stored().where(F.col("date").isin(dates))
-        tagged = old.withColumn("_batch", F.lit(0)).unionByName(
-            self._conform(batch).withColumn("_batch", F.lit(1))
-        )
+        batch = self._conform(batch)
+        dates = F.broadcast(batch.select("date").distinct())
+        old = self.read_stored().join(dates, "date", "left_semi")
+        tagged = old.withColumn("_batch", F.lit(0)).unionByName(batch.withColumn("_batch", F.lit(1)))
         rank = ["_batch", *order] if batch_wins else [*order, "_batch"]
-        merged = keep_last(tagged, self.keys, rank).drop("_batch")
-        self.write(merged)
-        return len(dates)
+        self.write(keep_last(tagged, self.keys, rank).drop("_batch"))
 
     def replace_dates(self, rows: DataFrame, dates: list) -> None:
         """Recompute whole date partitions: ``rows`` become the full content of them."""

@@ -37,8 +37,7 @@ def test_empty_batch_leaves_table_untouched(spark):
     store = DatedHistory(spark, tmp() + "/commits", "commits")
     dup = spark.createDataFrame([(D, "a/x", 5), (D, "a/x", 6)], "date DATE, repo STRING, commits BIGINT")
     store.write(dup)
-    touched = store.upsert(spark.createDataFrame([], "date DATE, repo STRING, commits BIGINT"))
-    assert touched == 0
+    store.upsert(spark.createDataFrame([], "date DATE, repo STRING, commits BIGINT"))
     assert rows(store.read(), "commits") == [(5,), (6,)]
 
 
