@@ -205,16 +205,51 @@ def commit_erosion_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def current_open_labels(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Labels of currently open issues: per repository, its latest complete labels fetch."""
-    land = _land(spark, base_dir)
+def current_label_runs(land: Landing) -> DataFrame:
+    """Per repository, its latest complete labels fetch: ``run_id, repo``.
+
+    Complete means the run succeeded, listed ``labels`` and selected the repository.
+    """
     runs = land.fetch_runs
     complete = runs_fetching(runs, "labels").where(F.col("status") == "succeeded").select("run_id", "started_at")
-    current = keep_last(
+    return keep_last(
         _select_repos(runs, land.repo_listings).join(complete, "run_id"), ["repo"], ["started_at", "run_id"]
     ).select("run_id", "repo")
-    rows = extract.issue_labels(runs, land.repo_listings, land.issue_payloads)
-    return rows.join(current, ["run_id", "repo"], "left_semi").select("repo", "label", "issue_nr")
+
+
+def current_open_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Labels of currently open issues: per repository, its latest complete labels fetch."""
+    land = _land(spark, base_dir)
+    rows = extract.issue_labels(land.fetch_runs, land.repo_listings, land.issue_payloads)
+    return rows.join(current_label_runs(land), ["run_id", "repo"], "left_semi").select("repo", "label", "issue_nr")
+
+
+def issue_pr_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Open issues and open pull requests per repository, as its latest complete labels
+    fetch returned them: ``repo, open_issues, open_pulls``.
+
+    The issue list also returns pull requests; they are told apart by their flag and
+    counted by distinct number. A repository whose latest fetch returned nothing gets
+    zeros.
+    """
+    land = _land(spark, base_dir)
+    current = current_label_runs(land)
+    issues = (
+        land.issue_payloads.where(F.col("state") == "open")
+        .join(current, ["run_id", "repo"], "left_semi")
+        .select("repo", "number", "is_pull_request")
+        .distinct()
+        .groupBy("repo")
+        .agg(
+            F.count_if(~F.col("is_pull_request")).alias("open_issues"),
+            F.count_if(F.col("is_pull_request")).alias("open_pulls"),
+        )
+    )
+    return current.select("repo").join(issues, "repo", "left").select(
+        "repo",
+        F.coalesce("open_issues", F.lit(0)).cast("bigint").alias("open_issues"),
+        F.coalesce("open_pulls", F.lit(0)).cast("bigint").alias("open_pulls"),
+    )
 
 
 def current_label_hierarchy(spark: SparkSession, base_dir: str) -> DataFrame:

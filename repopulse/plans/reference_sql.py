@@ -249,6 +249,17 @@ REFRESH_GENERAL_HISTORY_SQL = ALL_CTES + (
 )
 REFRESH_LABELS_HISTORY_SQL = ALL_CTES + "SELECT repo, label, issue_nr FROM refresh_labels"
 
+ISSUE_PR_DISTRIBUTION_SQL = ALL_CTES + CURRENT_OPEN_LABELS_CTE + """
+, open_rows AS (
+  SELECT DISTINCT i.repo, i.number, i.is_pull_request FROM issue_payloads i
+  JOIN complete c ON c.run_id = i.run_id AND c.repo = i.repo AND c.rn = 1
+  WHERE i.state = 'open'
+)
+SELECT c.repo,
+       CAST(count(o.number) FILTER (WHERE NOT o.is_pull_request) AS BIGINT) AS open_issues,
+       CAST(count(o.number) FILTER (WHERE o.is_pull_request) AS BIGINT) AS open_pulls
+FROM complete c LEFT JOIN open_rows o USING (repo) WHERE c.rn = 1 GROUP BY c.repo"""
+
 CURRENT_OPEN_LABELS_SQL = ALL_CTES + CURRENT_OPEN_LABELS_CTE + "SELECT repo, label, issue_nr FROM current_labels"
 CURRENT_LABEL_HIERARCHY_SQL = ALL_CTES + CURRENT_OPEN_LABELS_CTE + _hierarchy(
     "SELECT repo, label, count(*) AS count FROM current_labels GROUP BY ALL"
