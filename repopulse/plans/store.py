@@ -20,6 +20,7 @@ from __future__ import annotations
 import time
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -96,17 +97,23 @@ class DatedHistory:
         ``order`` only, and the batch wins ties, which makes replays idempotent and
         lets a late-landing older run lose to a newer run already applied.
 
-        Stored rows are read through a semi join with the batch's distinct dates. That
-        set is bounded by the calendar span of one batch, so it is broadcast, and
-        dynamic partition pruning then reads only the touched date partitions. An
-        empty batch writes no partition, so the table is left exactly as it is.
+        Only the date partitions the batch touches are read (a static partition
+        filter on the batch's distinct dates, a list bounded by the calendar span of
+        one batch) and only those are rewritten. The batch is persisted for the
+        duration, so collecting its dates does not compute it twice. An empty batch
+        leaves the table exactly as it is.
         """
-        batch = self._conform(batch)
-        dates = F.broadcast(batch.select("date").distinct())
-        old = self.read_stored().join(dates, "date", "left_semi")
-        tagged = old.withColumn("_batch", F.lit(0)).unionByName(batch.withColumn("_batch", F.lit(1)))
-        rank = ["_batch", *order] if batch_wins else [*order, "_batch"]
-        self.write(keep_last(tagged, self.keys, rank).drop("_batch"))
+        batch = self._conform(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            dates = [r[0] for r in batch.select("date").distinct().collect()]
+            if not dates:
+                return
+            old = self.read_stored().where(F.col("date").isin(dates))
+            tagged = old.withColumn("_batch", F.lit(0)).unionByName(batch.withColumn("_batch", F.lit(1)))
+            rank = ["_batch", *order] if batch_wins else [*order, "_batch"]
+            self.write(keep_last(tagged, self.keys, rank).drop("_batch"))
+        finally:
+            batch.unpersist()
 
     def replace_dates(self, rows: DataFrame, dates: list) -> None:
         """Recompute whole date partitions: ``rows`` become the full content of them."""

@@ -161,3 +161,18 @@ def test_hierarchy_parents_equal_sum_of_children(spark):
     kids = nodes.where("depth > 0").groupBy(F.col("parent").alias("id")).agg(F.sum("count").alias("kids"))
     joined = nodes.join(kids, "id").where(F.col("count") != F.col("kids"))
     assert joined.count() == 0
+
+
+@pytest.mark.parametrize("name", ["daily_commits", "general_snapshot", "referrer_snapshot", "issue_labels"])
+def test_salted_join_above_broadcast_limit_gives_same_rows(spark, name):
+    from repopulse.operators.selection import BROADCAST_ROWS_CONF
+
+    base = data_dir("odd")
+    broadcast_rows = sorted(getattr(jobs, name)(spark, base).collect())
+    spark.conf.set(BROADCAST_ROWS_CONF, "0")
+    try:
+        df = getattr(jobs, name)(spark, base)
+        assert "BroadcastHashJoin LeftSemi" not in df._jdf.queryExecution().executedPlan().toString()
+        assert sorted(df.collect()) == broadcast_rows
+    finally:
+        spark.conf.unset(BROADCAST_ROWS_CONF)
