@@ -142,13 +142,22 @@ class VersionedHistory:
         self.schema = struct_of(HISTORY_COLUMNS[metric] + ", version BIGINT")
 
     def latest_version(self) -> int | None:
+        """The newest version, from the folder names alone (no data files are opened)."""
         if not _exists(self.spark, self.path):
             return None
         try:
-            row = self.spark.read.schema(self.schema).parquet(self.path).agg(F.max("version")).first()
-        except AnalysisException:
-            return None
-        return row[0] if row else None
+            jvm = self.spark.sparkContext._jvm
+            hpath = jvm.org.apache.hadoop.fs.Path(self.path)
+            fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+            names = [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
+        except Exception:
+            try:
+                row = self.spark.read.schema(self.schema).parquet(self.path).agg(F.max("version")).first()
+            except AnalysisException:
+                return None
+            return row[0] if row else None
+        versions = [int(n.split("=", 1)[1]) for n in names if n.startswith("version=") and n[8:].isdigit()]
+        return max(versions) if versions else None
 
     def read(self) -> DataFrame:
         version = self.latest_version()
