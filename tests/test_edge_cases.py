@@ -237,3 +237,18 @@ def test_share_sums_to_100_and_stack_tops(spark):
     assert stack == [(D, "acme/y", 0, 1), (D + dt.timedelta(days=1), "acme/x", 1, 4), (D + dt.timedelta(days=1), "acme/y", 0, 1)]
     dense = jobs.commit_share_dense(spark, base)
     assert dense.count() == 4
+
+
+@pytest.mark.parametrize("prefix_chars", [1, 3, 50])
+def test_stack_order_independent_of_grouping(spark, prefix_chars):
+    # Made-up repositories whose names share prefixes of different lengths.
+    names = ["a/x", "a/xy", "a/y", "ab/x", "b", "ä/z", "A/q"]
+    first = [D + dt.timedelta(days=i % 3) for i in range(len(names))]
+    data = [(f + dt.timedelta(days=k), n, i + k + 1) for i, (n, f) in enumerate(zip(names, first)) for k in range(3)]
+    h = spark.createDataFrame(data, "date DATE, repo STRING, commits BIGINT")
+    got = {(r.date, r.repo): (r.stack_base, r.stack_top) for r in reports.commit_stack(h, prefix_chars).collect()}
+    firsts = {n: min(d for d, m, _ in data if m == n) for n in names}
+    for d, n, c in data:
+        below = sum(c2 for d2, n2, c2 in data
+                    if d2 == d and (firsts[n2], n2.encode()) < (firsts[n], n.encode()))
+        assert got[(d, n)] == (below, below + c)
