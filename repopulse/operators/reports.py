@@ -67,8 +67,10 @@ def commit_stack(history: DataFrame, prefix_chars: int = 3) -> DataFrame:
     group's offset comes from a window over the small table of group totals per date;
     within a group a window adds up the repositories before each one.
     """
-    first = history.groupBy("repo").agg(F.min("date").alias("_first_date"))
-    rows = history.join(first, "repo").withColumn("_prefix", F.substring("repo", 1, prefix_chars))
+    # A repository's rows span at most the history's dates, so this window stays small.
+    rows = history.withColumn("_first_date", F.min("date").over(Window.partitionBy("repo"))).withColumn(
+        "_prefix", F.substring("repo", 1, prefix_chars)
+    )
     group = ["date", "_first_date", "_prefix"]
     totals = rows.groupBy(*group).agg(F.sum("commits").alias("_group_total"))
     before_group = Window.partitionBy("date").orderBy("_first_date", "_prefix").rowsBetween(

@@ -17,7 +17,7 @@ from repopulse.operators.upsert import keep_last
 from repopulse.plans.histories import LOOKBACK_DAYS, batches, fold, label_rows, refresh_dated, refresh_labels
 from repopulse.plans.store import DatedHistory
 from repopulse.schemas import HISTORY_COLUMNS, column_names
-from repopulse.session import job_dir
+from repopulse.session import job_dir, shared_dir
 from repopulse.sources import Landing, accepted_responses, rejected_responses
 
 
@@ -179,6 +179,17 @@ def history_rows(spark: SparkSession, base_dir: str, metric: str) -> DataFrame:
     return fold(batches(land, metric), base, by_site).select(*column_names(HISTORY_COLUMNS[base]))
 
 
+def reused_history(spark: SparkSession, base_dir: str, metric: str) -> DataFrame:
+    """``history_rows`` computed once and checkpointed, for reports that read it twice.
+
+    The history is an aggregate, far smaller than the payloads it comes from, so writing
+    it to the session's shared checkpoint folder is cheap and saves scanning the
+    payloads again for each branch of the report.
+    """
+    shared_dir(spark)
+    return history_rows(spark, base_dir, metric).checkpoint(eager=True)
+
+
 def commit_erosion_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Days whose stored commit count is below the distinct commits the batches saw."""
     land = _land(spark, base_dir)
@@ -260,15 +271,15 @@ def current_label_hierarchy(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def commit_share(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.commit_share(history_rows(spark, base_dir, "commits"))
+    return reports.commit_share(reused_history(spark, base_dir, "commits"))
 
 
 def commit_share_dense(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.commit_share_dense(history_rows(spark, base_dir, "commits"))
+    return reports.commit_share_dense(reused_history(spark, base_dir, "commits"))
 
 
 def commit_stack(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.commit_stack(history_rows(spark, base_dir, "commits"))
+    return reports.commit_stack(reused_history(spark, base_dir, "commits"))
 
 
 def views_series(spark: SparkSession, base_dir: str) -> DataFrame:
