@@ -8,11 +8,12 @@ table read back, so the result is what a later run would read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from repopulse.operators import audit, extract, identity, reports
-from repopulse.operators.selection import runs_fetching, select_repos as _select_repos
+from repopulse.functions import utc_date
+from repopulse.operators.selection import runs_fetching, select_repos as _select_repos, selected_listings
 from repopulse.operators.upsert import keep_last
 from repopulse.plans.histories import LOOKBACK_DAYS, batches, fold, label_rows, refresh_dated, refresh_labels
 from repopulse.plans.store import DatedHistory
@@ -267,6 +268,34 @@ def current_label_hierarchy(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.label_hierarchy(reports.label_counts(current_open_labels(spark, base_dir)))
 
 
+def star_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stars and open issues per repository and day, from every usable run's listing.
+
+    Columns: ``date, repo, stars, open_issues, star_change``. When a day has several
+    runs, the latest run (by ``started_at``, then ``run_id``) wins. ``star_change`` is
+    the difference to the repository's previous recorded day, null on its first day.
+    Every run lists its repositories, so this covers days the general history lacks.
+    """
+    land = _land(spark, base_dir)
+    runs = land.fetch_runs.select("run_id", "started_at")
+    rows = (
+        selected_listings(land.fetch_runs, land.repo_listings)
+        .join(runs, "run_id")
+        .select(
+            utc_date("started_at").alias("date"),
+            "repo",
+            F.col("stargazers_count").alias("stars"),
+            F.col("open_issues_count").alias("open_issues"),
+            "started_at",
+            "run_id",
+        )
+    )
+    daily = keep_last(rows, ["date", "repo"], ["started_at", "run_id"])
+    # A repository has one row per recorded day, so this window stays small.
+    previous = F.lag("stars").over(Window.partitionBy("repo").orderBy("date"))
+    return daily.select("date", "repo", "stars", "open_issues", (F.col("stars") - previous).alias("star_change"))
+
+
 # ---------------------------------------------------------------- reports over histories
 
 

@@ -260,6 +260,19 @@ SELECT c.repo,
        CAST(count(o.number) FILTER (WHERE o.is_pull_request) AS BIGINT) AS open_pulls
 FROM complete c LEFT JOIN open_rows o USING (repo) WHERE c.rn = 1 GROUP BY c.repo"""
 
+STAR_HISTORY_SQL = ALL_CTES + """
+, daily AS (
+  SELECT * FROM (
+    SELECT CAST(r.started_at AT TIME ZONE 'UTC' AS DATE) AS date, s.repo, s.stargazers_count AS stars,
+           s.open_issues_count AS open_issues,
+           row_number() OVER (PARTITION BY CAST(r.started_at AT TIME ZONE 'UTC' AS DATE), s.repo
+                              ORDER BY r.started_at DESC, r.run_id DESC) AS rn
+    FROM sel_l s JOIN runs r USING (run_id)
+  ) WHERE rn = 1
+)
+SELECT date, repo, stars, open_issues, stars - lag(stars) OVER (PARTITION BY repo ORDER BY date) AS star_change
+FROM daily"""
+
 CURRENT_OPEN_LABELS_SQL = ALL_CTES + CURRENT_OPEN_LABELS_CTE + "SELECT repo, label, issue_nr FROM current_labels"
 CURRENT_LABEL_HIERARCHY_SQL = ALL_CTES + CURRENT_OPEN_LABELS_CTE + _hierarchy(
     "SELECT repo, label, count(*) AS count FROM current_labels GROUP BY ALL"

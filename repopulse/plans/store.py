@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from repopulse.operators.upsert import keep_last
+from repopulse.operators.upsert import distinct_union, keep_last
 from repopulse.schemas import HISTORY_COLUMNS, HISTORY_KEYS, PRECEDENCE_NAMES, column_names, stored_schema, struct_of
 
 RUN_ORDER = ("_run_started_at", "_run_id", "_pos")
@@ -187,8 +187,7 @@ class VersionedHistory:
         """Distinct union of the stored rows and ``batch``, written as a new version."""
         if batch.isEmpty():
             return None
-        merged = self.read().unionByName(batch.select(*self.columns)).distinct()
-        return self.write(merged)
+        return self.write(distinct_union(self.read(), batch.select(*self.columns)))
 
 
 def with_precedence(batch: DataFrame, runs: DataFrame, pos: str | None = None) -> DataFrame:
