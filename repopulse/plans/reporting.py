@@ -1,6 +1,6 @@
 """Whole runs: refresh every history, then build and write the reports.
 
-The reports are those of the original charts: commit distribution (stacked bars, or
+The reports feed the dashboard charts: commit distribution (stacked bars, or
 relative shares in area mode), daily views, cumulative clones, top traffic sources and
 the issue-label treemap. The general history has no report.
 """
