@@ -94,7 +94,11 @@ def refresh_dated(spark: SparkSession, land: Landing, metric: str, path: str, by
     if by_site:
         store.keys = ["date", "repo", "site"]
     folded = fold(batches(land, metric), base, by_site)
-    store.upsert(folded, batch_wins=False)
+    if store.exists():
+        store.upsert(folded, batch_wins=False)
+    else:
+        # A new table: the fold already holds one row per key.
+        store.write(folded)
     return store
 
 

@@ -59,6 +59,9 @@ class DatedHistory:
         self.columns = column_names(HISTORY_COLUMNS[metric])
         self.schema = stored_schema(metric)
 
+    def exists(self) -> bool:
+        return _exists(self.spark, self.path)
+
     def read_stored(self) -> DataFrame:
         """All stored rows with precedence columns; an empty typed table if none."""
         if not _exists(self.spark, self.path):
