@@ -29,6 +29,7 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="repopulse", description="Repository activity histories and reports")
     parser.add_argument("--landing", required=True, help="folder of landed tables (<name>.parquet)")
     parser.add_argument("--out", required=True, help="folder for histories and reports")
+    parser.add_argument("--format", default="parquet", help="format of the landed tables: parquet or json")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
     parser.add_argument("--mode", default="bar", help="commit report: bar (stacked) or area (shares)")
     parser.add_argument("--fetch", "-F", action="store_true", help="refresh histories from the landed runs")
@@ -40,7 +41,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(args.master)
     root = args.out.rstrip("/")
     if args.fetch:
-        histories = refresh_histories(spark, Landing(spark, args.landing), f"{root}/histories", metrics)
+        histories = refresh_histories(spark, Landing(spark, args.landing, fmt=args.format), f"{root}/histories", metrics)
     else:
         histories = stored_histories(spark, f"{root}/histories", metrics)
     summary = write_reports(spark, build_reports(histories, args.mode), f"{root}/reports")

@@ -252,3 +252,24 @@ def test_stack_order_independent_of_grouping(spark, prefix_chars):
         below = sum(c2 for d2, n2, c2 in data
                     if d2 == d and (firsts[n2], n2.encode()) < (firsts[n], n.encode()))
         assert got[(d, n)] == (below, below + c)
+
+
+def test_json_landing_gives_same_results(spark):
+    from repopulse.plans.histories import fold, batches
+    from repopulse.schemas import LANDED
+    from repopulse.sources import Landing
+
+    src = jobs._land(spark, write_landed(spark, {
+        "fetch_runs": [run(1, started="2025-11-03T06:00:00")],
+        "repo_listings": [listing(1, "x")],
+        "commit_payloads": [commit(1, "acme/x", f"{i:040d}", "2025-11-02T10:00:00") for i in range(3)],
+        "referrer_responses": [(5, 1, "acme/x", 200, '[{"referrer": "s.example", "count": 4}]')],
+    }))
+    out = tmp()
+    for name in LANDED:
+        src.table(name).write.json(f"{out}/{name}.json")
+    as_json = Landing(spark, out, fmt="json")
+    for metric in ("commits", "referrers"):
+        a = fold(batches(src, metric), metric).drop("_run_started_at").collect()
+        b = fold(batches(as_json, metric), metric).drop("_run_started_at").collect()
+        assert sorted(a) == sorted(b) and a
