@@ -4,12 +4,14 @@
 
 With ``-F`` the selected histories are refreshed from the landed runs under
 ``--landing``; without it the reports are built from the histories already stored under
-``<out>/histories``. Reports are written as JSON rows under ``<out>/reports``.
+``<out>/histories``. Each run writes its reports as JSON rows into a new folder
+``<out>/reports/<UTC time stamp>``, so earlier reports are never replaced.
 """
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 
 from repopulse.plans.reporting import build_reports, refresh_histories, stored_histories, write_reports
 from repopulse.session import build_session
@@ -44,7 +46,8 @@ def main(argv: list[str] | None = None) -> None:
         histories = refresh_histories(spark, Landing(spark, args.landing, fmt=args.format), f"{root}/histories", metrics)
     else:
         histories = stored_histories(spark, f"{root}/histories", metrics)
-    summary = write_reports(spark, build_reports(histories, args.mode), f"{root}/reports")
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
+    summary = write_reports(spark, build_reports(histories, args.mode), f"{root}/reports/{stamp}")
     summary.show(truncate=False)
 
 

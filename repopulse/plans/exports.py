@@ -26,10 +26,13 @@ CSV_OPTIONS = {
 
 
 def export_csv(history: DataFrame, path: str, metric: str) -> None:
-    """Write a history as CSV with a header, sorted by its columns (dates first)."""
+    """Write a history as CSV with a header, sorted by its columns (dates first).
+
+    ``path`` must not exist yet; an export never replaces files it did not write.
+    """
     cols = column_names(HISTORY_COLUMNS[metric])
     order = [c for c in ("date", "repo") if c in cols] + [c for c in cols if c not in ("date", "repo")]
-    history.select(*cols).orderBy(*order).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    history.select(*cols).orderBy(*order).write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
 def read_history_csv(spark: SparkSession, path: str, metric: str) -> DataFrame:
@@ -56,5 +59,5 @@ def read_history_csv(spark: SparkSession, path: str, metric: str) -> DataFrame:
 
 
 def write_report(report: DataFrame, path: str) -> None:
-    """Write one report's rows as JSON lines under ``path``."""
-    report.write.mode("overwrite").json(path)
+    """Write one report's rows as JSON lines under ``path``, which must not exist yet."""
+    report.write.mode("errorifexists").json(path)

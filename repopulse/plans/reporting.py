@@ -120,7 +120,7 @@ def refresh_all(spark: SparkSession, land: Landing, root: str) -> DataFrame:
     rejects_path = f"{root}/rejected_payloads"
     audit.payload_rejects(
         land.commit_payloads, land.view_traffic, land.clone_traffic, land.referrer_responses
-    ).write.mode("overwrite").parquet(rejects_path)
+    ).write.mode("errorifexists").parquet(rejects_path)
     rejects = spark.read.parquet(rejects_path).agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit("rejected_payloads").alias("item"), F.lit("rejects").alias("kind"), "rows"
     )
