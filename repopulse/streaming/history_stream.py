@@ -127,7 +127,7 @@ class HistoryStream:
         runs = runs_fetching(self.lookups.fetch_runs, "general")
         run_dates = runs.select("run_id", utc_date("started_at").alias("date"))
         touched_dates = run_dates.join(touched, "run_id", "left_semi").select("date")
-        missing = run_dates.select("date").exceptAll(store.read_stored().select("date")).select("date")
+        missing = run_dates.select("date").distinct().subtract(store.read_stored().select("date"))
         dates = [r[0] for r in touched_dates.union(missing).distinct().collect()]
         if not dates:
             return
