@@ -176,3 +176,26 @@ def test_salted_join_above_broadcast_limit_gives_same_rows(spark, name):
         assert sorted(df.collect()) == broadcast_rows
     finally:
         spark.conf.unset(BROADCAST_ROWS_CONF)
+
+
+SINGLE_PARTITION_ALLOWED = {"top_referrers", "top_referrers_latest", "approx_top_referrers"}
+ALL_PLAN_JOBS = [
+    "select_repos", "daily_commits", "daily_commits_lookback", "issue_labels", "daily_views", "daily_clones",
+    "referrer_snapshot", "referrer_rejects", "general_snapshot", "payload_rejects", "distinct_daily_commits",
+    "approx_distinct_daily_commits", "commit_erosion_audit", "fetch_error_summary", "fetch_run_coverage",
+    "current_open_labels", "current_label_hierarchy", "issue_pr_distribution", "star_history", "commit_share",
+    "commit_share_dense", "commit_stack", "views_series", "cumulative_clones", "top_referrers",
+    "top_referrers_latest", "approx_top_referrers", "referrer_site_totals", "label_counts", "label_hierarchy",
+    "label_colors", "general_latest",
+]
+
+
+@pytest.mark.parametrize("name", ALL_PLAN_JOBS)
+def test_no_single_partition_except_top_ten(spark, name):
+    df = getattr(jobs, name)(spark, data_dir("sf0.001"))
+    df.write.format("noop").mode("overwrite").save()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    if name not in SINGLE_PARTITION_ALLOWED:
+        assert "SinglePartition" not in plan
+    for python_node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
+        assert python_node not in plan
