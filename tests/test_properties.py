@@ -69,3 +69,16 @@ def test_keep_last_ignores_partitioning(spark, rows, parts):
         expected[(d, repo)] = (run, v)
     got = keep_last(df.repartition(parts), ["date", "repo"], ["run", "v"]).collect()
     assert {(r.date, r.repo): (r.run, r.v) for r in got} == expected
+
+
+def test_backfill_is_refresh_over_legacy_seed(spark):
+    from repopulse.plans import legacy
+
+    for dataset in ("sf0.01", "odd"):
+        base = data_dir(dataset)
+        seed = {(r.date, r.repo): r.value for r in legacy.import_legacy_counts(spark, base).collect()
+                if r.metric == "commits" and r.value is not None}
+        runs = {(r.date, r.repo): r.commits for r in jobs.refresh_commits_history(spark, base).collect()}
+        expected = {**seed, **runs}
+        got = {(r.date, r.repo): r.commits for r in legacy.backfill_commits_history(spark, base).collect()}
+        assert got == expected
