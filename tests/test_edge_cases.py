@@ -273,3 +273,41 @@ def test_json_landing_gives_same_results(spark):
         a = fold(batches(src, metric), metric).drop("_run_started_at").collect()
         b = fold(batches(as_json, metric), metric).drop("_run_started_at").collect()
         assert sorted(a) == sorted(b) and a
+
+
+def test_refresh_rerun_is_idempotent(spark):
+    import os
+
+    from repopulse.plans.histories import refresh_dated
+    from repopulse.sources import Landing
+
+    from conftest import data_dir
+
+    land = Landing(spark, data_dir("sf0.01"))
+    path = tmp() + "/commits"
+    first = sorted(refresh_dated(spark, land, "commits", path).read().collect())
+    files_before = sorted(os.listdir(path))
+    second = sorted(refresh_dated(spark, land, "commits", path).read().collect())
+    assert first == second
+    assert sorted(os.listdir(path)) == files_before
+
+
+def test_upsert_rewrites_only_touched_dates(spark):
+    import os
+
+    store = DatedHistory(spark, tmp() + "/commits", "commits")
+    days = [D + dt.timedelta(days=i) for i in range(5)]
+    store.write(spark.createDataFrame([(d, "a/x", 1) for d in days], "date DATE, repo STRING, commits BIGINT"))
+
+    def files():
+        out = {}
+        for d in days:
+            folder = f"{store.path}/date={d.isoformat()}"
+            out[d] = sorted((f, os.path.getmtime(f"{folder}/{f}")) for f in os.listdir(folder))
+        return out
+
+    before = files()
+    store.upsert(spark.createDataFrame([(days[2], "a/x", 7)], "date DATE, repo STRING, commits BIGINT"))
+    after = files()
+    assert [d for d in days if before[d] != after[d]] == [days[2]]
+    assert rows(store.read(), "date", "commits") == [(d, 7 if d == days[2] else 1) for d in days]
