@@ -16,21 +16,21 @@ ELEMENTS = "ARRAY<STRUCT<referrer: STRING, count: BIGINT>>"
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Add ``referrers`` (parsed list) and ``reject_reason`` (null when accepted).
 
-    Two parses of the body: as an array of raw element texts, to prove the body is a
-    JSON array of objects whose ``referrer`` is a JSON string, and as the typed list,
-    where a quoted, fractional or null count becomes null.
+    The body is parsed once, as the typed list; a quoted, fractional or null count
+    becomes null there. Two checks on the raw text cover what the typed parse cannot
+    see: the body must be a JSON array, and no ``"referrer"`` key may hold anything but
+    a JSON string (a number would otherwise be read as its digits). Inside a JSON string
+    quotes are escaped, so text within site names cannot match that pattern.
     """
     body = F.col("body")
-    raw = F.from_json(body, "ARRAY<STRING>")
-    typed = F.from_json(body, ELEMENTS)
+    typed = F.from_json(body, ELEMENTS, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
     reason = (
         F.when(F.col("http_status") != 200, F.concat(F.lit("http status "), F.col("http_status").cast("string")))
         .when(body.isNull(), F.lit("empty body"))
         .when(~body.rlike(r"^\s*\["), F.lit("body is not a JSON array"))
-        .when(raw.isNull() | typed.isNull() | ~body.rlike(r"\]\s*$"), F.lit("body is not valid JSON"))
+        .when(typed.isNull() | ~body.rlike(r"\]\s*$"), F.lit("body is not valid JSON"))
         .when(
-            ~F.forall(raw, lambda e: e.contains('"referrer":"'))
-            | ~F.forall(typed, lambda e: e["referrer"].isNotNull()),
+            body.rlike(r'"referrer"\s*:\s*[^"\s]') | ~F.forall(typed, lambda e: e["referrer"].isNotNull()),
             F.lit("element lacks a string referrer"),
         )
         .when(~F.forall(typed, lambda e: e["count"].isNotNull()), F.lit("element lacks an integer count"))
