@@ -8,6 +8,7 @@ the issue-label treemap. The general history has no report.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from repopulse.plans.exports import export_csv, read_history_csv, write_report
 from repopulse.plans.histories import refresh_dated, refresh_labels
 from repopulse.plans.store import DatedHistory, VersionedHistory
 from repopulse.schemas import METRIC_ORDER
-from repopulse.session import job_dir
+from repopulse.session import job_dir, shared_dir
 from repopulse.sources import Landing
 
 # Report name per history, and the columns each report needs.
@@ -40,16 +41,25 @@ SUMMARY_SCHEMA = "item STRING, kind STRING, rows BIGINT"
 
 
 def refresh_histories(
-    spark: SparkSession, land: Landing, root: str, metrics: Iterable[str] = METRIC_ORDER
+    spark: SparkSession, land: Landing, root: str, metrics: Iterable[str] = METRIC_ORDER, parallel: int = 3
 ) -> dict[str, DataFrame]:
-    """Refresh the selected histories under ``root``; returns each one read back."""
-    out = {}
-    for metric in metrics:
+    """Refresh the selected histories under ``root``; returns each one read back.
+
+    The histories are independent, so up to ``parallel`` of them are refreshed at once:
+    Spark runs jobs submitted from several threads side by side, which keeps the cluster
+    busy while one job waits on a small stage.
+    """
+
+    def refresh(metric: str) -> DataFrame:
         if metric == "labels":
-            out[metric] = refresh_labels(spark, land, f"{root}/labels").read()
-        else:
-            out[metric] = refresh_dated(spark, land, metric, f"{root}/{metric}").read()
-    return out
+            return refresh_labels(spark, land, f"{root}/labels").read()
+        return refresh_dated(spark, land, metric, f"{root}/{metric}").read()
+
+    selected = list(metrics)
+    shared_dir(spark)
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        results = list(pool.map(refresh, selected))
+    return dict(zip(selected, results))
 
 
 def stored_histories(spark: SparkSession, root: str, metrics: Iterable[str] = METRIC_ORDER) -> dict[str, DataFrame]:
