@@ -2,8 +2,7 @@
 
 A renamed repository keeps its ``repo_id`` under a new ``full_name``. Linking ids and
 names gives a bipartite graph whose connected components are the repositories; each
-component is labelled with its smallest ``repo_id`` by repeated min-label propagation
-until no label changes.
+component is labelled with its smallest ``repo_id``.
 """
 
 from __future__ import annotations
@@ -11,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from repopulse.operators.components import connected_components
 from repopulse.operators.selection import usable_runs
-from repopulse.session import shared_dir
 
 
 def identity_edges(runs: DataFrame, listings: DataFrame) -> DataFrame:
@@ -20,28 +19,13 @@ def identity_edges(runs: DataFrame, listings: DataFrame) -> DataFrame:
     return listings.join(usable_runs(runs).select("run_id"), "run_id", "left_semi").select("repo_id", "full_name").distinct()
 
 
-def connected_groups(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """``repo_id, full_name, group_id`` with the smallest ``repo_id`` of each component.
-
-    Each round spreads the smallest label through names, then through ids; it stops when
-    a round changes no label. Every round is checkpointed to the session's shared
-    checkpoint folder, so lineage stays short however many rounds run.
-    """
-    spark = edges.sparkSession
-    shared_dir(spark)
-    labels = edges.withColumn("group_id", F.col("repo_id")).checkpoint()
-    for _ in range(max_rounds):
-        by_name = labels.groupBy("full_name").agg(F.min("group_id").alias("_g"))
-        step = labels.join(by_name, "full_name").select("repo_id", "full_name", "group_id", "_g")
-        by_id = step.groupBy("repo_id").agg(F.min("_g").alias("_g2"))
-        nxt = step.join(by_id, "repo_id").select(
-            "repo_id", "full_name", F.least("group_id", "_g2").alias("group_id"), F.col("group_id").alias("_old")
-        ).checkpoint()
-        changed = nxt.where(F.col("group_id") != F.col("_old")).limit(1).count()
-        labels = nxt.drop("_old")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"identity groups did not converge in {max_rounds} rounds")
+def connected_groups(edges: DataFrame) -> DataFrame:
+    """``repo_id, full_name, group_id`` with the smallest ``repo_id`` of each component."""
+    nodes = edges.withColumn("by_id", F.concat(F.lit("id "), "repo_id")).withColumn("by_name", F.concat(F.lit("name "), "full_name"))
+    found = connected_components(nodes, "by_id", "by_name").withColumnRenamed("node", "by_id")
+    grouped = nodes.join(found, "by_id")
+    least = grouped.groupBy("component").agg(F.min("repo_id").alias("group_id"))
+    return grouped.join(least, "component").select("repo_id", "full_name", "group_id")
 
 
 def repo_identity_groups(runs: DataFrame, listings: DataFrame) -> DataFrame:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings this library is tuned for; `build_session` applies them, and callers with
 # their own session can copy them.
@@ -30,9 +31,9 @@ def build_session(master: str | None = None, app_name: str = "repopulse", **conf
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
-    Taken from the session's checkpoint folder (``spark.checkpoint.dir``); only when
-    none is set does it fall back to a folder under the SQL warehouse, which is
-    shared storage on a cluster.
+    Taken from the session's checkpoint folder (``spark.checkpoint.dir``). On a single
+    machine an unset folder falls back to one under the SQL warehouse; on a cluster it is
+    an error, because executors could not read each other's files there.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -40,6 +41,8 @@ def shared_dir(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
         configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")
@@ -48,3 +51,13 @@ def shared_dir(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/repopulse/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as a Parquet table under the shared folder and read back.
+
+    This cuts the lineage: a lost executor costs a re-read, not a recomputation.
+    """
+    path = job_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
