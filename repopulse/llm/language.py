@@ -24,18 +24,20 @@ LONGEST_GRAM = 4
 # text in two languages isn't pushed to 0 or 1.
 EVIDENCE_WORDS = 20
 REMEMBERED_WORDS = 200_000
+# What is added to every count, so that no language rules out a word.
+RARE = 0.1
 _LETTERS = re.compile(r"[^\W\d_]+")
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``words`` and ``grams`` map a string to its count in each of ``languages``."""
+    """Known ``words`` and ``grams`` with a row of log probabilities each, one per language."""
 
     languages: list[str]
-    words: dict[str, list[int]]
-    grams: dict[str, list[int]]
-    word_totals: list[int]
-    gram_totals: list[list[int]]
+    words: list[str]
+    word_scores: np.ndarray
+    grams: list[str]
+    gram_scores: np.ndarray
 
     def predict(self, spark: SparkSession, text: Column) -> Column:
         """``struct<language string, score double>``; ``und`` and 0 for null or no letter."""
@@ -53,39 +55,36 @@ class LanguageModel:
 
 
 class _Scorer(dict):
-    """Maps a word to its row in a table of log probabilities, a column for each language."""
+    """Maps a word to its row in a table of log probabilities; unseen words are added."""
 
     def __init__(self, model: LanguageModel):
-        super().__init__()
-        self.languages = model.languages
-        counts = np.array(list(model.words.values()), float).reshape(-1, len(model.languages))
-        types = max(len(model.words), 1)
-        self.known = dict(zip(model.words, np.log((counts + 0.1) / (np.array(model.word_totals) + 0.1 * types)), strict=True))
-        totals = np.array(model.gram_totals, float)
-        self.grams = {
-            gram: np.log((np.array(c) + 0.1) / (totals[len(gram) - 1] + 0.1 * len(model.grams))) for gram, c in model.grams.items()
-        }
-        self.table = np.zeros((REMEMBERED_WORDS, len(model.languages)))
+        self.model, self.languages = model, model.languages
+        self.grams = dict(zip(model.grams, range(len(model.grams)), strict=True))
+        self.known = len(model.words)
+        self.table = np.concatenate([model.word_scores, np.zeros((REMEMBERED_WORDS, len(model.languages)))])
+        self.forget()
+
+    def forget(self) -> None:
+        """Keep the known words only."""
+        self.clear()
+        self.update(zip(self.model.words, range(self.known), strict=True))
 
     def __missing__(self, word: str) -> int:
-        scores = self.known.get(word)
-        if scores is None:
-            scores = self.backed_off(word)
-        row = len(self)
-        self.table[row] = scores
-        self[word] = row
+        row = self[word] = len(self)
+        self.table[row] = self.model.gram_scores[self.backed_off(word)].sum(axis=0)
         return row
 
-    def backed_off(self, word: str) -> np.ndarray:
-        padded, at, total = f" {word} ", 0, np.zeros(len(self.languages))
+    def backed_off(self, word: str) -> list[int]:
+        """The longest known n-grams that cover the word from left to right."""
+        padded, at, found = f" {word} ", 0, []
         while at < len(padded):
             for n in range(min(LONGEST_GRAM, len(padded) - at), 0, -1):
-                scores = self.grams.get(padded[at : at + n])
-                if scores is not None:
-                    total += scores
+                row = self.grams.get(padded[at : at + n])
+                if row is not None:
+                    found.append(row)
                     break
             at += n
-        return total
+        return found
 
     def best(self, text: str | None) -> tuple[str, float]:
         words = _LETTERS.findall(text.lower()) if text else []
@@ -94,8 +93,8 @@ class _Scorer(dict):
         total = np.zeros(len(self.languages))
         for start in range(0, len(words), REMEMBERED_WORDS // 2):
             part = words[start : start + REMEMBERED_WORDS // 2]
-            if len(self) + len(part) > REMEMBERED_WORDS:
-                self.clear()
+            if len(self) + len(part) > len(self.table):
+                self.forget()
             total += self.table[np.fromiter(map(self.__getitem__, part), np.int64, len(part))].sum(axis=0)
         total *= min(1, EVIDENCE_WORDS / len(words))
         odds = np.exp(total - total.max())
@@ -103,7 +102,7 @@ class _Scorer(dict):
         return self.languages[best], float(odds[best] / odds.sum())
 
 
-def fit_language_model(docs: DataFrame, texts_per_language: int = 2000, most_words: int = 200_000, most_grams: int = 200_000) -> LanguageModel:
+def fit_language_model(docs: DataFrame, texts_per_language: int = 500, most_words: int = 200_000, most_grams: int = 200_000) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of ``docs``; rows without either are left out.
 
     About ``texts_per_language`` texts of each language are used, chosen by a hash of the
@@ -125,21 +124,23 @@ def fit_language_model(docs: DataFrame, texts_per_language: int = 2000, most_wor
     grams = grams.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
     languages = [r.lang for r in sizes.orderBy("lang").collect()]
-    place = {name: i for i, name in enumerate(languages)}
 
     def gathered(counts: DataFrame, key: str, most: int) -> dict[str, list[int]]:
-        kept = counts.groupBy(key).agg(F.sum("n").alias("all"), F.collect_list(F.struct("lang", "n")).alias("by")).orderBy(F.desc("all"), key).limit(most)
-        table = {}
-        for row in kept.collect():
-            table[row[key]] = [0] * len(languages)
-            for item in row.by:
-                table[row[key]][place[item.lang]] = item.n
-        return table
+        by_language = [F.sum(F.when(F.col("lang") == name, F.col("n")).otherwise(0)).alias(f"n{i}") for i, name in enumerate(languages)]
+        kept = counts.groupBy(key).agg(F.sum("n").alias("all"), *by_language).orderBy(F.desc("all"), key).limit(most).toArrow()
+        columns = [kept[f"n{i}"].to_pylist() for i in range(len(languages))]
+        return dict(zip(kept[key].to_pylist(), map(list, zip(*columns, strict=True)), strict=True)) if columns else {}
 
     known, pieces = gathered(words, "word", most_words), gathered(grams, "gram", most_grams)
     total = {r.lang: r.n for r in words.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
-    gram_totals = [[0] * len(languages) for _ in range(LONGEST_GRAM)]
-    for gram, counts in pieces.items():
-        for i, n in enumerate(counts):
-            gram_totals[len(gram) - 1][i] += n
-    return LanguageModel(languages, known, pieces, [total.get(name, 0) for name in languages], gram_totals)
+    word_counts = np.array(list(known.values()), float).reshape(len(known), len(languages))
+    gram_counts = np.array(list(pieces.values()), float).reshape(len(pieces), len(languages))
+    sizes_of = np.array([len(gram) for gram in pieces], int)
+    of_size = np.array([gram_counts[sizes_of == n].sum(axis=0) for n in range(LONGEST_GRAM + 1)])
+    return LanguageModel(
+        languages,
+        list(known),
+        np.log((word_counts + RARE) / (np.array([total.get(name, 0) for name in languages]) + RARE * (len(known) + 1))),
+        list(pieces),
+        np.log((gram_counts + RARE) / (of_size[sizes_of] + RARE * (len(pieces) + 1))),
+    )

@@ -8,10 +8,11 @@ sets agree in a bin with a probability equal to their Jaccard similarity, with t
 concentration of independent draws, but large sets are hashed only once or twice.
 
 Documents with equal sets are one class and go on as one. Classes that agree in all bins of
-a band are candidates. Each band's bucket first compares its classes with the bucket's
-smallest one, which joins large groups of near copies without forming their pairs. Where a
-bucket still holds several components, the classes outside the smallest one's component are
-compared with the rest. Each compared pair is verified on the full sets.
+a band are candidates. Each band's bucket first compares its classes with its centre, the one
+that meets most others, which joins large groups of near copies without forming their pairs.
+Where a bucket still holds several components, the classes outside the centre's component go
+through an exact prefix filter against the rest. Each compared pair is verified on the full
+sets.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ from repopulse.session import stored
 
 # 36 bands of 5 bins miss a pair of similarity 0.75 with a probability of 6 in 100,000.
 BANDS, ROWS = 36, 5
+# Counters that tell common shingles from rare ones; shingles share them by their hash.
+CELLS = 1 << 20
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 _ROUND_SHIFT = np.uint64(52)
 
@@ -121,6 +124,52 @@ def _verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Da
     return both.where(F.arrow_udf(similar, "boolean")("first", "second")).select("a", "b").distinct()
 
 
+def _prefix_pairs(some: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of different components that may be similar enough; one is apart.
+
+    ``some`` has ``doc_id, component, is_apart``. Shingles are put in one order for all
+    documents, the rare ones first. Two similar sets then share a shingle among the first few of
+    each, and from its places follows how much they can share at most.
+    """
+    texts = stored(docs.select("doc_id", "text").join(some, "doc_id").dropDuplicates(), "near-duplicates-apart-texts")
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(CELLS, np.int64)
+        for batch in batches:
+            for text in text_bytes(batch.column(0)):
+                counts[(shingle_set(text, width) % np.uint64(CELLS)).astype(np.int64)] += 1
+        # Only cells that repeat tell common shingles from rare ones.
+        cells = np.flatnonzero(counts > 1)
+        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(counts[cells])], ["cell", "n"])
+
+    often = np.zeros(CELLS, np.int64)
+    table = texts.select("text").mapInArrow(tally, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    often[table["cell"].to_numpy()] = table["n"].to_numpy()
+    shared = docs.sparkSession.sparkContext.broadcast(often)
+
+    def prefixes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        often = shared.value
+        for batch in batches:
+            rows = []
+            for text in text_bytes(batch):
+                items = shingle_set(text, width)
+                items = items[np.argsort(often[(items % np.uint64(CELLS)).astype(np.int64)], kind="stable")]
+                first = items[: len(items) - -(-percent * len(items) // 100) + 1]
+                rows.append({"size": len(items), "first": first.view(np.int64)})
+            yield pa.array(rows, pa.struct([("size", pa.int64()), ("first", pa.list_(pa.int64()))]))
+
+    prefix = F.arrow_udf(prefixes, "size long, first array<long>")("text")
+    cut = texts.select("doc_id", "component", "is_apart", prefix.alias("p")).select("doc_id", "component", "is_apart", "p.size", F.posexplode("p.first").alias("place", "shingle"))
+    cut = stored(cut.withColumn("left", F.col("size") - F.col("place")).drop("place"), "near-duplicates-prefixes")
+    x, y = cut.where("is_apart").alias("x"), cut.alias("y")
+    possible = (
+        (F.col("x.shingle") == F.col("y.shingle"))
+        & (F.col("x.component") != F.col("y.component"))
+        & ((100 + percent) * F.least("x.left", "y.left") >= percent * (F.col("x.size") + F.col("y.size")))
+    )
+    return x.join(y, possible).select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
     """Link documents whose shingle sets have a Jaccard similarity of ``percent`` or more.
 
@@ -138,26 +187,21 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
     leaders = usable.join(classes.select(F.col("least").alias("doc_id"), "set_id"), ["doc_id", "set_id"]).dropDuplicates(["doc_id", "set_id"])
 
     banded = leaders.select("doc_id", F.explode("bands").alias("band"))
-    buckets = banded.groupBy("band").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("_most")).where("pivot < _most").drop("_most")
-    members = stored(banded.join(buckets, "band"), "near-duplicates-buckets")
-
-    near = stored(
-        _verified(members.where("doc_id > pivot").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b")).distinct(), docs, width, percent),
-        "near-duplicates-links",
-    )
+    buckets = banded.groupBy("band").agg(F.min("doc_id").alias("_least"), F.max("doc_id").alias("_most"), F.count("*").alias("size"))
+    members = stored(banded.join(buckets.where("_least < _most").select("band", "size"), "band"), "near-duplicates-buckets")
+    weights = members.groupBy("doc_id").agg(F.sum("size").alias("weight"))
+    centres = members.join(weights, "doc_id").groupBy("band").agg(F.max(F.struct("weight", "doc_id"))["doc_id"].alias("centre"))
+    members = stored(members.join(centres, "band").select("band", "doc_id", "centre"), "near-duplicates-members")
+
+    stars = members.where("doc_id != centre").select(F.least("centre", "doc_id").alias("a"), F.greatest("centre", "doc_id").alias("b"))
+    near = stored(_verified(stored(stars.distinct(), "near-duplicates-stars"), docs, width, percent), "near-duplicates-links")
     found = connected_components(near, "a", "b")
     named = members.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    pivots = found.select(F.col("node").alias("pivot"), F.col("component").alias("pivot_component"))
-    named = named.join(pivots, "pivot", "left").withColumn("pivot_component", F.coalesce("pivot_component", "pivot"))
-    named = stored(named, "near-duplicates-named")
-    apart = named.where("component != pivot_component").select("band", F.col("doc_id").alias("x"), F.col("component").alias("x_component"))
-    rest = named.where("doc_id != pivot").select("band", F.col("doc_id").alias("y"), F.col("component").alias("y_component"), "pivot_component")
-    left_over = (
-        apart.join(rest, "band")
-        .where("x_component != y_component and (y_component = pivot_component or x < y)")
-        .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
-        .distinct()
-    )
+    of_centre = found.select(F.col("node").alias("centre"), F.col("component").alias("_centre_component"))
+    named = named.join(of_centre, "centre", "left").withColumn("is_apart", F.col("component") != F.coalesce("_centre_component", "centre"))
+    mixed = named.groupBy("band").agg(F.max("is_apart").alias("_mixed")).where("_mixed").select("band")
+    mixed = named.join(mixed, "band").groupBy("doc_id", "component").agg(F.max("is_apart").alias("is_apart"))
+    left_over = _prefix_pairs(stored(mixed, "near-duplicates-apart"), docs, width, percent)
     links = near.unionByName(_verified(stored(left_over, "near-duplicates-rest"), docs, width, percent))
 
     copies = usable.join(classes, "set_id").where("doc_id != least").select(F.col("least").alias("a"), F.col("doc_id").alias("b"))
