@@ -20,16 +20,17 @@ def runs_fetching(runs: DataFrame, metric: str) -> DataFrame:
     return usable_runs(runs).where(F.array_contains("metrics", metric))
 
 
-def selected_listings(runs: DataFrame, listings: DataFrame) -> DataFrame:
+def selected_listings(runs: DataFrame, listings: DataFrame, exclude: bool = True) -> DataFrame:
     """Listing rows of selected repositories, one per run and repository.
 
+    Without ``exclude`` the runs' exclusion lists are ignored; forks stay out either way.
     Columns: ``run_id, repo, repo_id, open_issues_count, stargazers_count``.
     """
     run_cols = usable_runs(runs).select("run_id", "excluded")
     return (
         listings.where(~F.col("fork"))
         .join(run_cols, "run_id")
-        .where(~F.coalesce(F.array_contains("excluded", F.col("name")), F.lit(False)))
+        .where(~F.coalesce(F.array_contains("excluded", F.col("name")), F.lit(False)) | F.lit(not exclude))
         .select(
             "run_id",
             F.col("full_name").alias("repo"),
@@ -46,32 +47,10 @@ def select_repos(runs: DataFrame, listings: DataFrame) -> DataFrame:
     return selected_listings(runs, listings).select("run_id", "repo", "repo_id")
 
 
-# Most selected (run, repository) pairs broadcast as-is; the limit can be changed with
-# the session setting below.
-BROADCAST_ROWS_CONF = "repopulse.selection.broadcastMaxRows"
-BROADCAST_ROWS_DEFAULT = 2_000_000
-# Salt buckets for the shuffle join used above the limit.
-SALT_BUCKETS = 16
-
-
 def only_selected(payload: DataFrame, selected: DataFrame) -> DataFrame:
     """Payload rows of selected repositories (a semi join on ``run_id, repo``).
 
-    The selected pairs are far fewer than payload rows. Their number is checked first
-    (counting stops at the limit): within it they are broadcast, so the payload is never
-    shuffled for the join. Above it, both sides are shuffled with the payload rows
-    salted over ``SALT_BUCKETS`` buckets and the pairs replicated per bucket, so one
-    very busy run and repository is spread over many tasks instead of one.
+    Spark broadcasts the selection if it is small, else both sides are shuffled and adaptive
+    execution splits the partition of a very busy run and repository.
     """
-    keys = selected.select("run_id", "repo").distinct()
-    spark = payload.sparkSession
-    limit = int(spark.conf.get(BROADCAST_ROWS_CONF, str(BROADCAST_ROWS_DEFAULT)))
-    if keys.limit(limit + 1).count() <= limit:
-        return payload.join(F.broadcast(keys), ["run_id", "repo"], "left_semi")
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in payload.columns]), F.lit(SALT_BUCKETS))
-    salted_keys = keys.select("run_id", "repo", F.explode(F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1))).alias("_salt"))
-    return (
-        payload.withColumn("_salt", salt.cast("int"))
-        .join(salted_keys, ["run_id", "repo", "_salt"], "left_semi")
-        .drop("_salt")
-    )
+    return payload.join(selected.select("run_id", "repo"), ["run_id", "repo"], "left_semi")

@@ -72,8 +72,8 @@ class DatedHistory:
             return self.spark.createDataFrame([], self.schema)
 
     def read(self) -> DataFrame:
-        """The history's own columns."""
-        return self.read_stored().select(*self.columns)
+        """The history's own columns, without the marks of emptied dates."""
+        return self.read_stored().where(F.col("repo").isNotNull()).select(*self.columns)
 
     def _conform(self, df: DataFrame) -> DataFrame:
         cols = []
@@ -129,9 +129,16 @@ class DatedHistory:
             batch.unpersist()
 
     def replace_dates(self, rows: DataFrame, dates: list) -> None:
-        """Recompute whole date partitions: ``rows`` become the full content of them."""
+        """Recompute whole date partitions: ``rows`` become the full content of them.
+
+        A date without rows gets one row with a null repository, since a write replaces
+        only partitions that it has rows for.
+        """
         if dates:
-            self.write(rows.where(F.col("date").isin(dates)))
+            kept = self._conform(rows.where(F.col("date").isin(dates)))
+            wanted = self.spark.createDataFrame([(d,) for d in dates], "date date")
+            empty = wanted.join(kept.select("date").distinct(), "date", "left_anti")
+            self.write(kept.unionByName(self._conform(empty)))
 
 
 class VersionedHistory:
@@ -142,48 +149,30 @@ class VersionedHistory:
         self.path = path.rstrip("/")
         self.metric = metric
         self.columns = column_names(HISTORY_COLUMNS[metric])
-        self.schema = struct_of(HISTORY_COLUMNS[metric] + ", version BIGINT")
 
     def latest_version(self) -> int | None:
-        """The newest version, from the folder names alone (no data files are opened)."""
-        if not _exists(self.spark, self.path):
-            return None
-        try:
-            jvm = self.spark.sparkContext._jvm
-            hpath = jvm.org.apache.hadoop.fs.Path(self.path)
-            fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-            names = [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
-        except Exception:
-            try:
-                row = self.spark.read.schema(self.schema).parquet(self.path).agg(F.max("version")).first()
-            except AnalysisException:
-                return None
-            return row[0] if row else None
-        versions = [int(n.split("=", 1)[1]) for n in names if n.startswith("version=") and n[8:].isdigit()]
-        return max(versions) if versions else None
+        """The newest version whose write was completed, from the file names alone."""
+        hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs
+        folder = hadoop.Path(self.path)
+        files = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        found = files.globStatus(hadoop.Path(folder, "version=*/_SUCCESS")) or []
+        return max((int(f.getPath().getParent().getName().removeprefix("version=")) for f in found), default=None)
 
     def read(self) -> DataFrame:
         version = self.latest_version()
+        schema = struct_of(HISTORY_COLUMNS[self.metric])
         if version is None:
-            return self.spark.createDataFrame([], struct_of(HISTORY_COLUMNS[self.metric]))
-        return (
-            self.spark.read.schema(self.schema)
-            .parquet(self.path)
-            .where(F.col("version") == F.lit(version))
-            .select(*self.columns)
-        )
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(f"{self.path}/version={version}")
 
     def write(self, rows: DataFrame) -> int:
-        """Swap in ``rows`` as the complete new content; returns the new version."""
-        previous = self.latest_version() or 0
-        version = max(previous + 1, time.time_ns() // 1000)
-        (
-            rows.select(*self.columns)
-            .withColumn("version", F.lit(version).cast("bigint"))
-            .write.mode("append")
-            .partitionBy("version")
-            .parquet(self.path)
-        )
+        """Swap in ``rows`` as the complete new content; returns the new version.
+
+        Spark marks the version's folder when all of it is written. A write that was
+        interrupted has no mark and is never read.
+        """
+        version = max((self.latest_version() or 0) + 1, time.time_ns() // 1000)
+        rows.select(*self.columns).write.parquet(f"{self.path}/version={version}")
         return version
 
     def upsert(self, batch: DataFrame) -> int | None:

@@ -42,13 +42,14 @@ COUNT_FIELDS: dict[str, list[str]] = {
 # Fields that may not be empty even though they follow the count rule.
 REQUIRED_COUNTS: dict[str, list[str]] = {"labels": ["issue_nr"]}
 
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"(?=,|$)|[^,]*)'
+# Each field with the comma before it; a comma is put before the first one too.
+FIELD_PATTERN = r',("(?:[^"]|"")*"(?=,|$)|[^,]*)'
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
 def split_fields(line: Column) -> Column:
     """Split one CSV record into its unquoted fields; empty fields stay empty strings."""
-    raw = F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
     return F.transform(
         raw,
         lambda f: F.when(

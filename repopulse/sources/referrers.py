@@ -24,11 +24,13 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     """
     body = F.col("body")
     typed = F.from_json(body, ELEMENTS, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    # As the only value of an object, the body must be one JSON value with nothing after it.
+    whole = F.json_object_keys(F.concat(F.lit('{"r":'), body, F.lit("}"))) == F.array(F.lit("r"))
     reason = (
         F.when(F.col("http_status") != 200, F.concat(F.lit("http status "), F.col("http_status").cast("string")))
         .when(body.isNull(), F.lit("empty body"))
         .when(~body.rlike(r"^\s*\["), F.lit("body is not a JSON array"))
-        .when(typed.isNull() | ~body.rlike(r"\]\s*$"), F.lit("body is not valid JSON"))
+        .when(typed.isNull() | ~F.coalesce(whole, F.lit(False)), F.lit("body is not valid JSON"))
         .when(
             body.rlike(r'"referrer"\s*:\s*[^"\s]') | ~F.forall(typed, lambda e: e["referrer"].isNotNull()),
             F.lit("element lacks a string referrer"),

@@ -100,17 +100,9 @@ class HistoryStream:
         return out
 
     def _landed(self, touched_runs: DataFrame) -> Landing:
-        """All files landed so far, limited to the given runs.
-
-        The run ids come from one micro-batch (or from the runs of a few dates), so the
-        list is small and is pushed to the Parquet scan as a filter: row groups of other
-        runs are skipped by their statistics instead of being read and joined away.
-        """
-        ids = [r[0] for r in touched_runs.distinct().collect()]
-        frames = {
-            t: self.spark.read.schema(LANDED[t]).parquet(p).where(F.col("run_id").isin(ids))
-            for t, p in self.landing.items()
-        }
+        """All files landed so far, limited to the given runs."""
+        runs = touched_runs.distinct()
+        frames = {t: self.spark.read.schema(LANDED[t]).parquet(p).join(runs, "run_id", "left_semi") for t, p in self.landing.items()}
         return self.lookups.with_tables(frames=frames)
 
     def apply(self, micro_batch: DataFrame, epoch_id: int | None = None) -> None:

@@ -281,7 +281,7 @@ def test_refresh_rerun_is_idempotent(spark):
     from repopulse.plans.histories import refresh_dated
     from repopulse.sources import Landing
 
-    from conftest import data_dir
+    from sample_data import data_dir
 
     land = Landing(spark, data_dir("sf0.01"))
     path = tmp() + "/commits"

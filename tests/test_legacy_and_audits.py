@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from sample_data import data_dir
 from landed import listing, run, write_landed
 from repopulse.plans import jobs, legacy
 

@@ -6,7 +6,7 @@ import datetime as dt
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from conftest import data_dir
+from sample_data import data_dir
 from repopulse.operators.upsert import keep_last
 from repopulse.plans import jobs
 

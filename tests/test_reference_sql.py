@@ -3,7 +3,7 @@
 import pytest
 
 from compare import assert_same
-from conftest import data_dir
+from sample_data import data_dir
 from repopulse.plans import jobs, legacy, reporting
 from repopulse.plans.reference_sql import all_sql
 

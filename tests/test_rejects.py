@@ -3,7 +3,7 @@
 import pytest
 
 from compare import duckdb_rows
-from conftest import data_dir
+from sample_data import data_dir
 from repopulse.plans import jobs
 from repopulse.plans.reference_sql import REFERRER_CTES
 
