@@ -164,18 +164,17 @@ def test_hierarchy_parents_equal_sum_of_children(spark):
 
 
 @pytest.mark.parametrize("name", ["daily_commits", "general_snapshot", "referrer_snapshot", "issue_labels"])
-def test_salted_join_above_broadcast_limit_gives_same_rows(spark, name):
-    from repopulse.operators.selection import BROADCAST_ROWS_CONF
-
+def test_join_without_broadcast_gives_same_rows(spark, name):
+    setting = "spark.sql.autoBroadcastJoinThreshold"
     base = data_dir("odd")
     broadcast_rows = sorted(getattr(jobs, name)(spark, base).collect())
-    spark.conf.set(BROADCAST_ROWS_CONF, "0")
+    spark.conf.set(setting, "-1")
     try:
         df = getattr(jobs, name)(spark, base)
         assert "BroadcastHashJoin LeftSemi" not in df._jdf.queryExecution().executedPlan().toString()
         assert sorted(df.collect()) == broadcast_rows
     finally:
-        spark.conf.unset(BROADCAST_ROWS_CONF)
+        spark.conf.unset(setting)
 
 
 SINGLE_PARTITION_ALLOWED = {"top_referrers", "top_referrers_latest", "approx_top_referrers"}
