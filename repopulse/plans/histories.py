@@ -20,9 +20,10 @@ from repopulse.operators.extract import (
 )
 from repopulse.operators.selection import runs_fetching
 from repopulse.operators.upsert import keep_last
-from repopulse.plans.store import RUN_ORDER, DatedHistory, VersionedHistory, with_precedence
+from repopulse.plans.store import RUN_ORDER, DatedHistory, VersionedHistory, set_aside, with_precedence
 from repopulse.schemas import HISTORY_KEYS
 from repopulse.sources import Landing, accepted_responses
+from repopulse.sources.referrers import rejected_responses
 
 LOOKBACK_DAYS = 14
 DATED = ("commits", "views", "clones", "referrers", "general")
@@ -87,7 +88,8 @@ def refresh_dated(spark: SparkSession, land: Landing, metric: str, path: str, by
 
     Existing stored rows take part by their own run precedence, so a re-run over the
     same input rewrites the same rows (idempotent), and a rerun after more runs landed
-    only changes the keys those runs touch.
+    only changes the keys those runs touch. Referrer responses that cannot be used are set
+    aside under ``<path>_rejects``, with their ids and the reason.
     """
     base = "referrers" if metric == "referrers_by_site" else metric
     store = DatedHistory(spark, path, base)
@@ -99,6 +101,8 @@ def refresh_dated(spark: SparkSession, land: Landing, metric: str, path: str, by
     else:
         # A new table: the fold already holds one row per key.
         store.write(folded)
+    if base == "referrers":
+        set_aside(rejected_responses(land.referrer_responses), path)
     return store
 
 

@@ -232,8 +232,8 @@ def current_label_runs(land: Landing) -> DataFrame:
 def current_open_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     """Labels of currently open issues: per repository, its latest complete labels fetch."""
     land = _land(spark, base_dir)
-    rows = extract.issue_labels(land.fetch_runs, land.repo_listings, land.issue_payloads)
-    return rows.join(current_label_runs(land), ["run_id", "repo"], "left_semi").select("repo", "label", "issue_nr")
+    issues = land.issue_payloads.join(current_label_runs(land), ["run_id", "repo"], "left_semi")
+    return extract.issue_labels(land.fetch_runs, land.repo_listings, issues).select("repo", "label", "issue_nr")
 
 
 def issue_pr_distribution(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Import of legacy CSV histories into typed history tables.
 
 Legacy files predate the collector. Their rows carry no fetch run, so imported rows
-sort below every run's rows when runs are folded on top of them.
+sort below every run's rows when runs are folded on top of them. Each import keeps the files
+and lines that it can't use beside its table, under ``<table>_rejects``.
 """
 
 from __future__ import annotations
@@ -11,9 +12,10 @@ from pyspark.sql import functions as F
 
 from repopulse.operators.upsert import keep_last
 from repopulse.plans.histories import commits_batches, fold
-from repopulse.plans.store import DatedHistory, VersionedHistory
+from repopulse.plans.store import DatedHistory, VersionedHistory, set_aside
 from repopulse.session import job_dir
 from repopulse.sources import Landing, accepted_lines, history_rejects
+from repopulse.sources.legacy_csv import lines_of
 
 COUNT_METRICS = ("commits", "views", "clones")
 
@@ -30,14 +32,20 @@ def legacy_rows(lines: DataFrame, metric: str) -> DataFrame:
     return keep_last(rows, ["file", "date", "repo"], ["line_no"]).drop("file", "line_no")
 
 
+def import_history(lines: DataFrame, store: DatedHistory | VersionedHistory) -> DataFrame:
+    """Write one metric's accepted rows to ``store`` and its rejects beside it; return the rows."""
+    store.write(legacy_rows(lines, store.metric))
+    set_aside(history_rejects(lines_of(lines, store.metric)), store.path)
+    return store.read()
+
+
 def import_counts(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
     """Write the commits, views and clones tables under ``root``; return all rows as
     ``metric, date, repo, value``."""
     out = None
     for metric in COUNT_METRICS:
-        store = DatedHistory(spark, f"{root}/{metric}", metric)
-        store.write(legacy_rows(lines, metric))
-        part = store.read().select(F.lit(metric).alias("metric"), "date", "repo", F.col(metric).alias("value"))
+        rows = import_history(lines, DatedHistory(spark, f"{root}/{metric}", metric))
+        part = rows.select(F.lit(metric).alias("metric"), "date", "repo", F.col(metric).alias("value"))
         out = part if out is None else out.unionByName(part)
     return out
 
@@ -49,22 +57,16 @@ def import_legacy_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def import_legacy_referrers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Legacy referrer histories on the key ``date, repo`` (the last line wins)."""
-    store = DatedHistory(spark, job_dir(spark, "legacy_referrers"), "referrers")
-    store.write(legacy_rows(_lines(spark, base_dir), "referrers"))
-    return store.read()
+    return import_history(_lines(spark, base_dir), DatedHistory(spark, job_dir(spark, "legacy_referrers"), "referrers"))
 
 
 def import_legacy_general(spark: SparkSession, base_dir: str) -> DataFrame:
-    store = DatedHistory(spark, job_dir(spark, "legacy_general"), "general")
-    store.write(legacy_rows(_lines(spark, base_dir), "general"))
-    return store.read()
+    return import_history(_lines(spark, base_dir), DatedHistory(spark, job_dir(spark, "legacy_general"), "general"))
 
 
 def import_legacy_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct legacy issue-label rows; every label text stays a string."""
-    store = VersionedHistory(spark, job_dir(spark, "legacy_labels"))
-    store.write(legacy_rows(_lines(spark, base_dir), "labels"))
-    return store.read()
+    return import_history(_lines(spark, base_dir), VersionedHistory(spark, job_dir(spark, "legacy_labels")))
 
 
 def legacy_csv_rejects(spark: SparkSession, base_dir: str) -> DataFrame:

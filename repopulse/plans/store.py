@@ -7,8 +7,9 @@ the whole history. Rows keep the fetch run that wrote them (``_run_started_at``,
 ``_run_id``, ``_pos``), so precedence never depends on arrival order.
 
 The labels history has no date. It is replaced whole: each write adds a complete new
-version under ``version=<n>``, and readers take the newest committed version. Older
-versions are left in place for the operator's own retention policy.
+version under ``version=<n>``, and readers take the newest committed version. Streams add
+only their new rows, under ``addition=<n>``, which readers join to the version before them.
+Older versions are left in place for the operator's own retention policy.
 
 Writes go through Spark's file commit protocol: a partition or version appears only
 when its job commits, so a lost executor just retries its task. One writer per table
@@ -150,20 +151,29 @@ class VersionedHistory:
         self.metric = metric
         self.columns = column_names(HISTORY_COLUMNS[metric])
 
-    def latest_version(self) -> int | None:
-        """The newest version whose write was completed, from the file names alone."""
+    def _written(self, kind: str) -> list[int]:
+        """Numbers of the completed writes of one kind, from the file names alone."""
         hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs
         folder = hadoop.Path(self.path)
         files = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        found = files.globStatus(hadoop.Path(folder, "version=*/_SUCCESS")) or []
-        return max((int(f.getPath().getParent().getName().removeprefix("version=")) for f in found), default=None)
+        found = files.globStatus(hadoop.Path(folder, f"{kind}=*/_SUCCESS")) or []
+        return [int(f.getPath().getParent().getName().removeprefix(f"{kind}=")) for f in found]
+
+    def latest_version(self) -> int | None:
+        """The newest complete version."""
+        return max(self._written("version"), default=None)
+
+    def _next(self) -> int:
+        return max([time.time_ns() // 1000, *(n + 1 for kind in ("version", "addition") for n in self._written(kind))])
 
     def read(self) -> DataFrame:
         version = self.latest_version()
+        folders = [] if version is None else [f"{self.path}/version={version}"]
+        folders += [f"{self.path}/addition={n}" for n in self._written("addition") if n > (version or 0)]
         schema = struct_of(HISTORY_COLUMNS[self.metric])
-        if version is None:
+        if not folders:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(f"{self.path}/version={version}")
+        return self.spark.read.schema(schema).parquet(*folders).select(*self.columns)
 
     def write(self, rows: DataFrame) -> int:
         """Swap in ``rows`` as the complete new content; returns the new version.
@@ -171,15 +181,30 @@ class VersionedHistory:
         Spark marks the version's folder when all of it is written. A write that was
         interrupted has no mark and is never read.
         """
-        version = max((self.latest_version() or 0) + 1, time.time_ns() // 1000)
+        version = self._next()
         rows.select(*self.columns).write.parquet(f"{self.path}/version={version}")
         return version
 
     def upsert(self, batch: DataFrame) -> int | None:
         """Distinct union of the stored rows and ``batch``, written as a new version."""
-        if batch.isEmpty():
-            return None
-        return self.write(distinct_union(self.read(), batch.select(*self.columns)))
+        batch = batch.select(*self.columns).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            return None if batch.isEmpty() else self.write(distinct_union(self.read(), batch))
+        finally:
+            batch.unpersist()
+
+    def add(self, batch: DataFrame) -> None:
+        """Store those rows of ``batch`` that are new, and leave the stored ones as they are.
+
+        A small batch costs a read of the history, not another copy of it. The next
+        ``write`` or ``upsert`` gathers all additions in one version.
+        """
+        batch.select(*self.columns).subtract(self.read()).write.parquet(f"{self.path}/addition={self._next()}")
+
+
+def set_aside(rejects: DataFrame, path: str) -> None:
+    """Keep what could not be used beside the history at ``path``, one folder for each write."""
+    rejects.write.parquet(f"{path.rstrip('/')}_rejects/written={time.time_ns() // 1000}")
 
 
 def with_precedence(batch: DataFrame, runs: DataFrame, pos: str | None = None) -> DataFrame:
@@ -193,4 +218,4 @@ def with_precedence(batch: DataFrame, runs: DataFrame, pos: str | None = None) -
     return out
 
 
-__all__ = ["DatedHistory", "VersionedHistory", "with_precedence", "RUN_ORDER", "PRECEDENCE_NAMES"]
+__all__ = ["DatedHistory", "VersionedHistory", "set_aside", "with_precedence", "RUN_ORDER", "PRECEDENCE_NAMES"]

@@ -136,12 +136,16 @@ def history_rejects(lines: DataFrame) -> DataFrame:
     return bad_files.unionByName(bad_lines)
 
 
+def lines_of(lines: DataFrame, metric: str) -> DataFrame:
+    """The lines of one metric's files."""
+    stem = next(k for k, v in FILE_METRICS.items() if v == metric)
+    return lines.where(F.col("file").endswith(f"/hist_{stem}.csv"))
+
+
 def accepted_lines(lines: DataFrame, metric: str) -> DataFrame:
     """Accepted data lines of one metric's files, with ``account, file, line_no`` and a
     typed column per needed field (``repo`` prefixed with the file's account)."""
-    stem = next(k for k, v in FILE_METRICS.items() if v == metric)
-    subset = lines.where(F.col("file").endswith(f"/hist_{stem}.csv"))
-    _, data = classify_lines(subset)
+    _, data = classify_lines(lines_of(lines, metric))
     ok = data.where((F.col("metric") == metric) & F.col("file_reason").isNull() & F.col("line_reason").isNull())
     cols = [F.col("file"), F.col("line_no")]
     for name in NEEDED[metric]:

@@ -110,7 +110,7 @@ class HistoryStream:
         store = self.store()
         if self.metric == "labels":
             land = self.lookups.with_tables(frames={"issue_payloads": micro_batch})
-            store.upsert(label_rows(land).distinct())
+            store.add(label_rows(land))
             return
         if self.metric in ("views", "clones", "referrers", "referrers_by_site"):
             land = self.lookups.with_tables(frames={SOURCES[self.metric][0]: micro_batch})

@@ -3,6 +3,7 @@
 import datetime as dt
 from pathlib import Path
 
+from repopulse.plans.legacy import import_history
 from repopulse.plans.store import DatedHistory, VersionedHistory
 from repopulse.sources.legacy_csv import split_fields
 from repopulse.sources.referrers import parse_responses
@@ -18,6 +19,29 @@ def test_unfinished_labels_version_is_ignored(spark, tmp_path):
     assert store.read().count() == 3
 
 
+def test_added_labels_join_the_version_before_them(spark, tmp_path):
+    schema = "repo string, label string, issue_nr long"
+    store = VersionedHistory(spark, str(tmp_path / "labels"))
+    store.add(spark.createDataFrame([("o/a", "bug", 1), ("o/a", "bug", 1), ("o/a", None, 2)], schema))
+    store.write(store.read())
+    for _ in range(2):
+        store.add(spark.createDataFrame([("o/a", None, 2), ("o/b", "new", 3)], schema))
+    Path(tmp_path / "labels" / "addition=9000000000000000").mkdir()
+    expected = [("o/a", "bug", 1), ("o/a", None, 2), ("o/b", "new", 3)]
+    assert sorted(map(tuple, store.read().collect()), key=lambda r: r[2]) == expected
+    store.upsert(spark.createDataFrame([("o/c", "new", 4)], schema))
+    assert sorted(map(tuple, store.read().collect()), key=lambda r: r[2]) == [*expected, ("o/c", "new", 4)]
+
+
+def test_import_keeps_rejected_lines_beside_the_history(spark, tmp_path):
+    text = ["date,repo,commits", "2025-09-01,a,4", "yesterday,a,4"]
+    lines = spark.createDataFrame([("o/hist_commits.csv", i + 1, t) for i, t in enumerate(text)], "file string, line_no int, line string")
+    rows = import_history(lines, DatedHistory(spark, str(tmp_path / "commits"), "commits"))
+    assert [tuple(r) for r in rows.select("repo", "commits").collect()] == [("o/a", 4)]
+    rejects = spark.read.parquet(str(tmp_path / "commits_rejects"))
+    assert [tuple(r) for r in rejects.select("file", "line_no").collect()] == [("o/hist_commits.csv", 3)]
+
+
 def test_recomputed_date_without_rows_is_emptied(spark, tmp_path):
     store = DatedHistory(spark, str(tmp_path / "commits"), "commits")
     days = [dt.date(2025, 9, 1), dt.date(2025, 9, 2)]
