@@ -204,11 +204,15 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
     left_over = _prefix_pairs(stored(mixed, "near-duplicates-apart"), docs, width, percent)
     links = near.unionByName(_verified(stored(left_over, "near-duplicates-rest"), docs, width, percent))
 
-    copies = usable.join(classes, "set_id").where("doc_id != least").select(F.col("least").alias("a"), F.col("doc_id").alias("b"))
-    component = connected_components(links.unionByName(copies), "a", "b").withColumnRenamed("node", "doc_id")
+    # Copies follow their class; only an id with several texts adds links, between its classes.
+    several = usable.groupBy("doc_id").agg(F.min("set_id").alias("_first"), F.max("set_id").alias("_last")).where("_first < _last")
+    ties = usable.join(several.select("doc_id"), "doc_id").join(classes, "set_id").select(F.col("least").alias("a"), F.col("doc_id").alias("b"))
+    component = connected_components(links.unionByName(ties), "a", "b").withColumnRenamed("node", "least")
+    named = classes.join(component, "least", "left").select("set_id", F.coalesce("component", "least").alias("component_id"))
+    moved = usable.join(named, "set_id").where("doc_id != component_id").select("doc_id", "component_id").distinct()
     return (
         rows.select("doc_id", "n_shingles")
-        .join(component, "doc_id", "left")
-        .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+        .join(moved, "doc_id", "left")
+        .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
         .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
     )

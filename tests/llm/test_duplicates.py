@@ -56,6 +56,15 @@ def test_near_duplicates_match_all_pairs(spark):
     assert all(r.kept == (r.doc_id is None or r.doc_id == r.component_id) for r in found)
 
 
+def test_rows_that_share_an_id_are_one_document(spark):
+    first, second = "one two three four five six", "red blue green pink grey black"
+    rows = [(3, first), (5, first), (5, second), (7, second), (7, ""), (8, None)]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.component_id, r.kept) for r in found) == [
+        (3, 3, True), (5, 3, False), (5, 3, False), (7, 3, False), (7, 3, False), (8, 8, True)
+    ]
+
+
 def test_no_documents(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
