@@ -13,7 +13,7 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 
-from repopulse.plans.reporting import build_reports, refresh_histories, stored_histories, write_reports
+from repopulse.plans.reporting import build_reports, refresh_histories, stored_histories, summary, write_reports
 from repopulse.session import build_session
 from repopulse.sources import Landing
 
@@ -47,8 +47,8 @@ def main(argv: list[str] | None = None) -> None:
     else:
         histories = stored_histories(spark, f"{root}/histories", metrics)
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
-    summary = write_reports(spark, build_reports(histories, args.mode), f"{root}/reports/{stamp}")
-    summary.show(truncate=False)
+    written = write_reports(spark, build_reports(histories, args.mode), f"{root}/reports/{stamp}")
+    summary(spark, written, "report").show(truncate=False)
 
 
 if __name__ == "__main__":

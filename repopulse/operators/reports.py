@@ -92,9 +92,15 @@ def views_series(history: DataFrame) -> DataFrame:
 
 
 def cumulative_clones(history: DataFrame) -> DataFrame:
-    """``date, repo, clones, cum_clones``: running clone total per repository."""
-    w = Window.partitionBy("repo").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return history.select("date", "repo", "clones", F.sum("clones").over(w).cast("bigint").alias("cum_clones"))
+    """``date, repo, clones, cum_clones``: running clone total per repository.
+
+    Rows with ``line_no`` are lines of a file and may repeat a date; they count in that order.
+    A row without a count has no total.
+    """
+    order = [c for c in ("date", "line_no") if c in history.columns]
+    w = Window.partitionBy("repo").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total = F.when(F.col("clones").isNotNull(), F.sum("clones").over(w)).cast("bigint")
+    return history.select("date", "repo", "clones", total.alias("cum_clones"))
 
 
 def site_totals(history: DataFrame) -> DataFrame:

@@ -264,6 +264,45 @@ def issue_pr_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def issue_flow(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Issues and pull requests opened and closed between fetches, per repository and day.
+
+    Columns: ``date, repo, is_pull_request, open_items, opened, closed``. Only complete labels
+    fetches count, and of several on one day the latest. An item counts as opened if the
+    repository's previous fetch did not list it as open, and as closed if only that one did;
+    both are null in the first fetch.
+    """
+    land = _land(spark, base_dir)
+    complete = runs_fetching(land.fetch_runs, "labels").where(F.col("status") == "succeeded")
+    fetches = _select_repos(land.fetch_runs, land.repo_listings).join(
+        complete.select("run_id", "started_at", utc_date("started_at").alias("date")), "run_id"
+    )
+    # A repository has one fetch per day, so this window stays small.
+    previous = F.lag("date").over(Window.partitionBy("repo").orderBy("date"))
+    fetches = keep_last(fetches, ["date", "repo"], ["started_at", "run_id"]).select(
+        "run_id", "repo", "date", previous.alias("previous")
+    )
+    items = land.issue_payloads.where((F.col("state") == "open") & F.col("number").isNotNull())
+    items = items.select("run_id", "repo", "number", "is_pull_request").distinct().join(fetches, ["run_id", "repo"])
+    last_open = F.lag("date").over(Window.partitionBy("repo", "is_pull_request", "number").orderBy("date"))
+    counts = (
+        items.withColumn("stayed", F.coalesce(last_open == F.col("previous"), F.lit(False)))
+        .groupBy("date", "repo", "is_pull_request")
+        .agg(F.count("*").alias("open_items"), F.count_if("stayed").alias("stayed"))
+    )
+    grid = fetches.select("date", "repo", "previous", F.explode(F.array(F.lit(False), F.lit(True))).alias("is_pull_request"))
+    flow = grid.join(counts, ["date", "repo", "is_pull_request"], "left").fillna(0, ["open_items", "stayed"])
+    before = F.lag("open_items").over(Window.partitionBy("repo", "is_pull_request").orderBy("date"))
+    return flow.select(
+        "date",
+        "repo",
+        "is_pull_request",
+        "open_items",
+        F.when(F.col("previous").isNotNull(), F.col("open_items") - F.col("stayed")).alias("opened"),
+        (before - F.col("stayed")).alias("closed"),
+    )
+
+
 def current_label_hierarchy(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.label_hierarchy(reports.label_counts(current_open_labels(spark, base_dir)))
 

@@ -10,16 +10,18 @@ from __future__ import annotations
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repopulse.operators import audit, reports
 from repopulse.plans.exports import export_csv, read_history_csv, write_report
 from repopulse.plans.histories import refresh_dated, refresh_labels
-from repopulse.plans.store import DatedHistory, VersionedHistory
+from repopulse.plans.legacy import COUNT_METRICS, legacy_rows
+from repopulse.plans.store import DatedHistory, VersionedHistory, set_aside
 from repopulse.schemas import METRIC_ORDER
 from repopulse.session import job_dir, shared_dir
-from repopulse.sources import Landing
+from repopulse.sources import Landing, accepted_lines, history_rejects
+from repopulse.sources.legacy_csv import COUNT_FIELDS
 
 # Report name per history, and the columns each report needs.
 REPORT_NAMES = {
@@ -37,6 +39,17 @@ REPORT_COLUMNS = {
     "labels": {"repo", "label"},
 }
 
+# Per report, the columns that give the item and the value of its long form.
+REPORT_VALUES = {
+    "commit_distribution": (None, "commits"),
+    "views": (None, "views"),
+    "clones": (None, "cum_clones"),
+    "referrers": ("site", "views"),
+    "labels_treemap": ("id", "count"),
+}
+REPORT_ROWS = "report STRING, date DATE, repo STRING, item STRING, value BIGINT"
+HISTORY_ROWS = "history STRING, date DATE, repo STRING, item STRING, value BIGINT"
+
 SUMMARY_SCHEMA = "item STRING, kind STRING, rows BIGINT"
 
 
@@ -62,13 +75,14 @@ def refresh_histories(
     return dict(zip(selected, results))
 
 
+def history_store(spark: SparkSession, root: str, metric: str) -> DatedHistory | VersionedHistory:
+    """The store of one history under ``root``."""
+    return VersionedHistory(spark, f"{root}/labels") if metric == "labels" else DatedHistory(spark, f"{root}/{metric}", metric)
+
+
 def stored_histories(spark: SparkSession, root: str, metrics: Iterable[str] = METRIC_ORDER) -> dict[str, DataFrame]:
     """Read stored histories; a missing one is an empty typed table."""
-    out = {}
-    for metric in metrics:
-        store = VersionedHistory(spark, f"{root}/labels") if metric == "labels" else DatedHistory(spark, f"{root}/{metric}", metric)
-        out[metric] = store.read()
-    return out
+    return {metric: history_store(spark, root, metric).read() for metric in metrics}
 
 
 def build_reports(histories: dict[str, DataFrame], mode: str = "bar") -> dict[str, DataFrame]:
@@ -82,32 +96,69 @@ def build_reports(histories: dict[str, DataFrame], mode: str = "bar") -> dict[st
         if metric not in REPORT_NAMES or not REPORT_COLUMNS[metric].issubset(history.columns):
             continue
         if metric == "commits":
-            totals = history.groupBy("date", "repo").agg(F.sum("commits").cast("bigint").alias("commits"))
+            totals = history.groupBy("date", "repo").agg(F.coalesce(F.sum("commits"), F.lit(0)).cast("bigint").alias("commits"))
             report = reports.commit_stack(totals) if mode == "bar" else reports.commit_share(totals)
         elif metric == "views":
             report = reports.views_series(history)
         elif metric == "clones":
             report = reports.cumulative_clones(history)
         elif metric == "referrers":
-            report = reports.top_sites(reports.site_totals(history))
+            report = reports.top_sites(reports.site_totals(history).fillna(0, "views"))
         else:
             report = reports.label_hierarchy(reports.label_counts(history))
         out[REPORT_NAMES[metric]] = report
     return out
 
 
-def write_reports(spark: SparkSession, built: dict[str, DataFrame], out_dir: str) -> DataFrame:
-    """Write each non-empty report as JSON; returns ``item, kind, rows`` per written report."""
-    parts = []
+def write_reports(spark: SparkSession, built: dict[str, DataFrame], out_dir: str) -> dict[str, DataFrame]:
+    """Write each non-empty report as JSON under its name; returns those written, read back."""
+    written = {}
     for name, report in built.items():
-        if report.isEmpty():
-            continue
-        path = f"{out_dir}/{name}"
-        write_report(report, path)
-        parts.append(spark.read.json(path).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("item"), F.lit("report").alias("kind"), "rows"
-        ))
-    return _union(spark, parts)
+        if not report.isEmpty():
+            write_report(report, f"{out_dir}/{name}")
+            written[name] = spark.read.schema(report.schema).json(f"{out_dir}/{name}")
+    return written
+
+
+def _long_rows(table: DataFrame, kind: str, name: str, item: str | None, value: str) -> DataFrame:
+    def column(wanted: str | None, ddl_type: str, alias: str) -> Column:
+        found = F.col(wanted) if wanted in table.columns else F.lit(None)
+        return found.cast(ddl_type).alias(alias)
+
+    return table.select(
+        F.lit(name).alias(kind),
+        column("date", "date", "date"),
+        column("repo", "string", "repo"),
+        column(item, "string", "item"),
+        column(value, "bigint", "value"),
+    )
+
+
+def report_rows(spark: SparkSession, written: dict[str, DataFrame]) -> DataFrame:
+    """All reports in one table: ``report, date, repo, item, value``.
+
+    The item is a site or a node of the label treemap, else null; clones are running totals.
+    """
+    out = spark.createDataFrame([], REPORT_ROWS)
+    for name, report in written.items():
+        out = out.unionByName(_long_rows(report, "report", name, *REPORT_VALUES[name]))
+    return out
+
+
+def history_rows(spark: SparkSession, histories: dict[str, DataFrame]) -> DataFrame:
+    """All histories in one table: ``history, date, repo, item, value``.
+
+    The item is a referring site, a label (its value is the issue's number) or the name of a
+    general measure, which has a row each; commits, views and clones have none.
+    """
+    out = spark.createDataFrame([], HISTORY_ROWS)
+    for metric, history in histories.items():
+        item, value = {"referrers": ("site", "views"), "labels": ("label", "issue_nr")}.get(metric, (None, metric))
+        if metric == "general":
+            item, value = "item", "value"
+            history = history.unpivot(["date", "repo"], COUNT_FIELDS["general"], item, value)
+        out = out.unionByName(_long_rows(history, "history", metric, item, value))
+    return out
 
 
 def _union(spark: SparkSession, parts: list[DataFrame]) -> DataFrame:
@@ -117,48 +168,85 @@ def _union(spark: SparkSession, parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def _history_summary(histories: dict[str, DataFrame]) -> list[DataFrame]:
-    return [
-        h.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(m).alias("item"), F.lit("history").alias("kind"), "rows")
-        for m, h in histories.items()
-    ]
+def summary(spark: SparkSession, tables: dict[str, DataFrame], kind: str) -> DataFrame:
+    """``item, kind, rows`` for each of the tables."""
+    counts = [t.agg(F.count("*").alias("rows")).select(F.lit(n).alias("item"), F.lit(kind).alias("kind"), "rows") for n, t in tables.items()]
+    return _union(spark, counts)
 
 
 def refresh_all(spark: SparkSession, land: Landing, root: str) -> DataFrame:
-    """Refresh all six histories and set rejected payloads aside under ``root``."""
+    """Refresh all six histories under ``root``, set rejected payloads aside there, and
+    return every history row in one table."""
     histories = refresh_histories(spark, land, root)
-    rejects_path = f"{root}/rejected_payloads"
     audit.payload_rejects(
         land.commit_payloads, land.view_traffic, land.clone_traffic, land.referrer_responses
-    ).write.mode("errorifexists").parquet(rejects_path)
-    rejects = spark.read.parquet(rejects_path).agg(F.count(F.lit(1)).alias("rows")).select(
-        F.lit("rejected_payloads").alias("item"), F.lit("rejects").alias("kind"), "rows"
-    )
-    return _union(spark, [*_history_summary(histories), rejects])
+    ).write.mode("errorifexists").parquet(f"{root}/rejected_payloads")
+    return history_rows(spark, histories)
 
 
 def refresh_all_histories(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Refresh all six histories from every landed run; returns rows per table written."""
+    """Refresh all six histories from every landed run; returns all their rows."""
     return refresh_all(spark, Landing(spark, base_dir), job_dir(spark, "histories"))
 
 
+def histories_without_exclusions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All histories as they are without the runs' exclusion lists; ``hidden`` marks the rows
+    that the lists keep out of the usual histories. Forks stay out."""
+    land = Landing(spark, base_dir)
+    everyone = land.fetch_runs.withColumn("excluded", F.lit(None).cast("array<string>"))
+    full = refresh_all(spark, land.with_tables(frames={"fetch_runs": everyone}), job_dir(spark, "histories_unexcluded"))
+    usual = refresh_all(spark, land, job_dir(spark, "histories"))
+    # Grouping takes two nulls as equal, which a join would not.
+    both = full.withColumn("_usual", F.lit(False)).unionByName(usual.withColumn("_usual", F.lit(True)))
+    found = both.groupBy(*full.columns).agg(F.bool_or("_usual").alias("_known"), F.bool_and("_usual").alias("_only_usual"))
+    return found.where("not _only_usual").select(*full.columns, (~F.col("_known")).alias("hidden"))
+
+
+def backfill_all_histories(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Start all six histories from the legacy CSV files, then fold every landed run on top.
+
+    A run's row replaces the legacy row of its key. Legacy rows that no run touches stay.
+    """
+    land, root = Landing(spark, base_dir), job_dir(spark, "backfill")
+    lines = land.history_csv_lines
+    for metric in METRIC_ORDER:
+        rows = legacy_rows(lines, metric)
+        if metric in COUNT_METRICS:
+            rows = rows.where(F.col(metric).isNotNull())
+        history_store(spark, root, metric).write(rows)
+    set_aside(history_rejects(lines), f"{root}/legacy")
+    return refresh_all(spark, land, root)
+
+
 def report_all(spark: SparkSession, base_dir: str) -> DataFrame:
     """Refresh the histories into a store, then build every report from the stored
     tables; an empty history or one lacking its columns is skipped."""
     root = job_dir(spark, "histories")
     refresh_histories(spark, Landing(spark, base_dir), root)
     built = build_reports(stored_histories(spark, root))
-    return write_reports(spark, built, f"{root}/reports")
+    return report_rows(spark, write_reports(spark, built, f"{root}/reports"))
+
+
+def report_csv_histories(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Build every report straight from legacy CSV histories, without a refresh.
+
+    Repeated lines count as often as they stand there. Files and lines that can't be read are
+    left out, and the others still give their reports.
+    """
+    lines = Landing(spark, base_dir).history_csv_lines
+    built = build_reports({metric: accepted_lines(lines, metric) for metric in REPORT_NAMES})
+    return report_rows(spark, write_reports(spark, built, f"{job_dir(spark, 'csv_histories')}/reports"))
 
 
 def refresh_and_report(
     spark: SparkSession, base_dir: str, metrics: Iterable[str] = METRIC_ORDER, mode: str = "bar"
 ) -> DataFrame:
-    """Refresh the selected histories, then report from the refreshed tables."""
+    """Refresh the selected histories, then report from the refreshed tables; returns the
+    number of rows of each."""
     root = job_dir(spark, "histories")
     histories = refresh_histories(spark, Landing(spark, base_dir), root, metrics)
     written = write_reports(spark, build_reports(histories, mode), f"{root}/reports")
-    return _union(spark, [*_history_summary(histories), written])
+    return summary(spark, histories, "history").unionByName(summary(spark, written, "report"))
 
 
 def history_csv_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
