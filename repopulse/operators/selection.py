@@ -20,11 +20,10 @@ def runs_fetching(runs: DataFrame, metric: str) -> DataFrame:
     return usable_runs(runs).where(F.array_contains("metrics", metric))
 
 
-def selected_listings(runs: DataFrame, listings: DataFrame, exclude: bool = True) -> DataFrame:
-    """Listing rows of selected repositories, one per run and repository.
+def listed_repos(runs: DataFrame, listings: DataFrame, exclude: bool = True) -> DataFrame:
+    """Every listing row of selected repositories, with the columns of `selected_listings`.
 
-    Without ``exclude`` the runs' exclusion lists are ignored; forks stay out either way.
-    Columns: ``run_id, repo, repo_id, open_issues_count, stargazers_count``.
+    A run may list a name more than once, even with different ids.
     """
     run_cols = usable_runs(runs).select("run_id", "excluded")
     return (
@@ -38,10 +37,18 @@ def selected_listings(runs: DataFrame, listings: DataFrame, exclude: bool = True
             "open_issues_count",
             "stargazers_count",
         )
-        .dropDuplicates(["run_id", "repo"])
     )
 
 
+def selected_listings(runs: DataFrame, listings: DataFrame, exclude: bool = True) -> DataFrame:
+    """Listing rows of selected repositories, one per run and repository.
+
+    Without ``exclude`` the runs' exclusion lists are ignored; forks stay out either way.
+    Columns: ``run_id, repo, repo_id, open_issues_count, stargazers_count``.
+    """
+    return listed_repos(runs, listings, exclude).dropDuplicates(["run_id", "repo"])
+
+
 def select_repos(runs: DataFrame, listings: DataFrame) -> DataFrame:
     """Per run, the repositories whose activity is used: ``run_id, repo, repo_id``."""
     return selected_listings(runs, listings).select("run_id", "repo", "repo_id")

@@ -8,15 +8,15 @@ table read back, so the result is what a later run would read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from repopulse.operators import audit, extract, identity, reports
 from repopulse.functions import utc_date
-from repopulse.operators.selection import runs_fetching, select_repos as _select_repos, selected_listings
+from repopulse.operators.selection import listed_repos, runs_fetching, select_repos as _select_repos, selected_listings
 from repopulse.operators.upsert import keep_last
 from repopulse.plans.histories import LOOKBACK_DAYS, batches, fold, label_rows, refresh_dated, refresh_labels
-from repopulse.plans.store import DatedHistory
+from repopulse.plans.store import RUN_ORDER, DatedHistory
 from repopulse.schemas import HISTORY_COLUMNS, column_names
 from repopulse.session import job_dir, shared_dir
 from repopulse.sources import Landing, accepted_responses, rejected_responses
@@ -335,6 +335,47 @@ def star_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return daily.select("date", "repo", "stars", "open_issues", (F.col("stars") - previous).alias("star_change"))
 
 
+def monthly_repo_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Commits, views, clones, stars and open issues per repository and month, across renames.
+
+    Columns: ``month, repo_id, repo, commits, views, clones, stars, open_issues, stars_gained``.
+    Activity counts for the id that its run lists under the name, so a day or a commit reported
+    under two names counts once. ``repo`` is the newest name, stars and open issues come from
+    the month's latest listing, and ``stars_gained`` compares with the last month that has one.
+    """
+    land = _land(spark, base_dir)
+    started = land.fetch_runs.select("run_id", "started_at")
+    listed = listed_repos(land.fetch_runs, land.repo_listings).where("repo_id is not null").join(started, "run_id")
+    owners = listed.groupBy("run_id", "repo").agg(F.min("repo_id").alias("repo_id"))
+
+    def month(day: str | Column) -> Column:
+        return F.trunc(day, "month").alias("month")
+
+    commits = extract.commit_dates(land.commit_payloads).join(owners, ["run_id", "repo"])
+    commits = commits.select(utc_date("committed_at").alias("date"), "repo_id", "sha").select(month("date"), "repo_id", "sha")
+    parts = commits.distinct().groupBy("month", "repo_id").agg(F.count("sha").alias("commits"))
+    for kind in ("views", "clones"):
+        days = batches(land, kind).join(owners.withColumnRenamed("run_id", "_run_id"), ["_run_id", "repo"])
+        days = keep_last(days, ["date", "repo_id"], [*RUN_ORDER, "repo"])
+        part = days.groupBy(month("date"), "repo_id").agg(F.sum(kind).alias(kind))
+        parts = parts.unionByName(part, allowMissingColumns=True)
+    order = ["started_at", "run_id", "repo"]
+    listed = listed.withColumn("month", month(utc_date("started_at")))
+    latest = keep_last(listed, ["month", "repo_id"], order).select(
+        "month", "repo_id", F.col("stargazers_count").alias("stars"), F.col("open_issues_count").alias("open_issues")
+    )
+    rows = parts.unionByName(latest, allowMissingColumns=True).where("month is not null").groupBy("month", "repo_id").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("commits", "views", "clones")],
+        *[F.max(c).alias(c) for c in ("stars", "open_issues")],
+    )
+    earlier = Window.partitionBy("repo_id").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    gained = F.col("stars") - F.last("stars", ignorenulls=True).over(earlier)
+    names = keep_last(listed, ["repo_id"], order).select("repo_id", "repo")
+    return rows.withColumn("stars_gained", gained).join(names, "repo_id").select(
+        "month", "repo_id", "repo", "commits", "views", "clones", "stars", "open_issues", "stars_gained"
+    )
+
+
 # ---------------------------------------------------------------- reports over histories
 
 

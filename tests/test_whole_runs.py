@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from landed import commit, listing, run, write_landed
+from landed import commit, listing, run, ts, write_landed
 from repopulse.plans import jobs, reporting
 
 DAY, NEXT = dt.date(2025, 11, 1), dt.date(2025, 11, 2)
@@ -82,3 +82,24 @@ def test_reports_after_a_refresh(spark, landed_dir):
     found = reporting.report_all(spark, landed_dir).cache()
     assert rows(found, report="commit_distribution") == [("commit_distribution", DAY, "acme/a", None, 1)]
     assert {r.report for r in found.collect()} == {"commit_distribution", "labels_treemap"}
+
+
+def test_monthly_report_follows_renames(spark):
+    def traffic(run_id, name, *days):
+        return (run_id, f"acme/{name}", 0, 0, [(ts(f"{day}T00:00:00"), count, 0) for day, count in days])
+
+    base = write_landed(spark, {
+        "fetch_runs": [run(1), run(2, started="2025-12-02T06:00:00"), run(3, started="2025-12-03T06:00:00", status="failed")],
+        "repo_listings": [listing(1, "old", repo_id=7, stars=5, issues=2), listing(2, "new", repo_id=7, stars=9, issues=1),
+                          listing(2, "new", repo_id=8, stars=1), listing(3, "new", repo_id=7, stars=99)],
+        "commit_payloads": [commit(1, "acme/old", "s1", "2025-10-31T23:00:00"), commit(2, "acme/new", "s1", "2025-10-31T23:00:00"),
+                            commit(2, "acme/new", "s2", "2025-12-01T00:00:00"), commit(2, "acme/new", "s3", None)],
+        "view_traffic": [traffic(1, "old", ("2025-11-01", 4), ("2025-10-30", 1)), traffic(2, "new", ("2025-11-01", 6), ("2025-11-02", None))],
+    })
+    october, november, december = (dt.date(2025, m, 1) for m in (10, 11, 12))
+    assert rows(jobs.monthly_repo_report(spark, base)) == [
+        (october, 7, "acme/new", 1, 1, 0, None, None, None),
+        (november, 7, "acme/new", 0, 6, 0, 5, 2, None),
+        (december, 7, "acme/new", 1, 0, 0, 9, 1, 4),
+        (december, 8, "acme/new", 0, 0, 0, 1, 0, None),
+    ]
