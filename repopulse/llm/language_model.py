@@ -1,44 +1,44 @@
 """Text probabilities from a log-frequency Bloom filter of n-gram counts.
 
-The filter holds words and word pairs of the training texts. An n-gram is entered once for
+The filter holds all words and word pairs of the training texts. An n-gram is entered once for
 each step of its count on a logarithmic scale, so a count is read back by probing step after
-step until one is missing. N-grams whose share of all tokens is below a fixed floor are
-left out and backed off. A corpus has at most 1/floor n-grams above the floor, so the
-filter has a size bound that doesn't depend on the corpus, and can be broadcast.
+step until one is missing.
 
 A word's probability mixes how often it follows the word before with how often it occurs
 at all. The pair counts more if the pair before it was known too, as in a passage that
 the training texts repeat. Word probabilities are those of their step: the step's share of
-all tokens dealt equally among its words. Words outside the filter share what is left.
+all tokens dealt equally among its words. One more word stands for all unseen ones.
 
-Counting is done on the whole corpus: each task sorts and counts its n-grams' hashes, Spark
-brings the parts of each hash range together, and every range becomes one section of the filter.
+The filter grows with the corpus and is never held in one place: it is cut into sections of
+bounded size by the n-grams' hashes. To count, each task sorts and counts its n-grams, and Spark
+brings the parts of each section together. To score, texts are joined to chunks; each chunk asks
+every section once for its distinct n-grams, and the answers are brought back to the chunk.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute
+import zstandard
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructType
 
 from repopulse.llm.words import mix, spaced_words, text_bytes, word_hashes
 from repopulse.session import stored
 
-# The floor: an n-gram is entered if it makes up one in so many tokens, or more.
-MOST_NGRAMS = 1 << 24
-# Words whose exact counts are broadcast: those that make up one in so many tokens, or more.
-MOST_FREQUENT_WORDS = 1 << 22
 STEP = math.sqrt(2)
 BITS_PER_ENTRY, PROBES = 12, 4
 # The pair's share in the mixture, after an unknown and after a known pair.
 PAIR_WEIGHTS = (0.05, 0.8)
-# Tokens that are counted or scored at once, and n-grams that a section holds about.
+# Tokens that are counted or scored at once, and n-grams that a section holds at most.
 CHUNK, SECTION = 1 << 20, 1 << 21
+# Within a section, 32 bits tell pairs apart far better than the filter does. Words are counted exactly.
+KEYS = (np.uint64, np.uint32)
 
 START, END = np.uint64(0x5354415254), np.uint64(0x454E44)
 
@@ -72,9 +72,8 @@ def _starts(lengths: np.ndarray) -> np.ndarray:
     return first
 
 
-def _probes(hashes: np.ndarray, step: int, bits: np.ndarray | int) -> Iterator[np.ndarray]:
-    for i in range(PROBES):
-        yield (mix(hashes, 1000 + PROBES * step + i) % np.asarray(bits, np.uint64)).astype(np.int64)
+def _probe(hashes: np.ndarray, step: int, i: int, bits: int) -> np.ndarray:
+    return (mix(hashes, 1000 + PROBES * step + i) % np.uint64(bits)).astype(np.int64)
 
 
 def _section_filter(hashes: np.ndarray, steps: np.ndarray) -> bytes:
@@ -82,50 +81,80 @@ def _section_filter(hashes: np.ndarray, steps: np.ndarray) -> bytes:
     size = 8 * (int((steps + 1).sum()) * BITS_PER_ENTRY // 8 + 1)
     bits = np.zeros(size, bool)
     for step in range(int(steps.max()) + 1 if len(steps) else 0):
-        for at in _probes(hashes[steps >= step], step, size):
-            bits[at] = True
+        some = hashes[steps >= step]
+        for i in range(PROBES):
+            bits[_probe(some, step, i, size)] = True
     return np.packbits(bits, bitorder="little").tobytes()
 
 
-@dataclass(frozen=True)
-class CountFilter:
-    """The filter's sections one after another, for words (order 0) and pairs (order 1)."""
+def _steps(section: bytes, hashes: np.ndarray) -> np.ndarray:
+    """The step of each n-gram's count; -1 if it isn't in the section's filter."""
+    bits = np.frombuffer(section, np.uint8)
+    found, left, step = np.full(len(hashes), -1, np.int8), np.arange(len(hashes)), 0
+    while len(left):
+        keys = hashes[left]
+        for i in range(PROBES):
+            at = _probe(keys, step, i, 8 * len(bits))
+            hit = (bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
+            left, keys = left[hit], keys[hit]
+        found[left] = step
+        step += 1
+    return found
 
-    bits: np.ndarray
-    starts: np.ndarray
-    sizes: np.ndarray
-    sections: int
 
-    def steps(self, hashes: np.ndarray, order: int) -> np.ndarray:
-        """The step of each n-gram's count; -1 if it isn't in the filter."""
-        section = order * self.sections + _section(hashes, self.sections)
-        found = np.full(len(hashes), -1)
-        left, step = np.flatnonzero(self.sizes[section] > 0), 0
-        while len(left):
-            keys, places = hashes[left], section[left]
-            for i in range(PROBES):
-                at = (mix(keys, 1000 + PROBES * step + i) % self.sizes[places].astype(np.uint64)).astype(np.int64)
-                hit = (self.bits[self.starts[places] + (at >> 3)] >> (at & 7).astype(np.uint8)) & 1 == 1
-                left, keys, places = left[hit], keys[hit], places[hit]
-            found[left] = step
-            step += 1
-        return found
+def _binaries(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """The values between each two cuts as the bytes of one row."""
+    offsets = (cuts * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
 
 
-def _section(hashes: np.ndarray, sections: int) -> np.ndarray:
-    return (hashes % np.uint64(sections)).astype(np.int64)
+def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.concatenate([np.empty(0, kind), *(np.frombuffer(b.as_buffer(), kind) for b in column)])
+
+
+def _by_section(order: int, found: np.ndarray, sections: int) -> tuple[np.ndarray, list[pa.Array]]:
+    """Where sorted n-grams are cut into sections, and the columns order, section and ngrams."""
+    # The highest bits name the section, so the sections follow one another.
+    place = (found >> np.uint64(32)) * np.uint64(sections) >> np.uint64(32)
+    cuts = np.searchsorted(place, np.arange(sections + 1, dtype=np.uint64))
+    return cuts, [pa.array(np.full(sections, order, np.int32)), pa.array(np.arange(sections, dtype=np.int32)), _binaries(found.astype(KEYS[order]), cuts)]
+
+
+def _filled(names: list[str], columns: list[pa.Array]) -> pa.RecordBatch:
+    """The rows that hold n-grams."""
+    batch = pa.RecordBatch.from_arrays(columns, names)
+    return batch.filter(pa.compute.greater(pa.compute.binary_length(batch["ngrams"]), 0))
+
+
+def _packed(tokens: np.ndarray) -> tuple[bytes, bytes]:
+    """The distinct tokens by falling frequency, and each token's rank among them, compressed."""
+    types, place, times = np.unique(tokens, return_inverse=True, return_counts=True)
+    by_times = np.argsort(-times, kind="stable")
+    rank = np.empty(len(types), np.uint32)
+    rank[by_times] = np.arange(len(types), dtype=np.uint32)
+    # Bytes of the same weight compress best side by side.
+    planes = rank[place].view(np.uint8).reshape(-1, 4).T.tobytes()
+    return types[by_times].tobytes(), zstandard.ZstdCompressor(level=1).compress(planes)
+
+
+def _unpacked(types: bytes, ranks: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(ranks), np.uint8)
+    return np.frombuffer(types, np.uint64)[np.ascontiguousarray(planes.reshape(4, -1).T).view(np.uint32).ravel()]
+
+
+def _ngrams(tokens: np.ndarray, inner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Words and pairs that end in a counted token."""
+    return tokens[inner], _pairs(tokens)[inner[1:]]
 
 
 class LanguageModel:
     """Counts the words and word pairs of ``docs.text`` and scores texts with them.
 
-    Null texts count as empty ones. Two tables of the counting are written to the shared
-    folder. ``tokens`` is the number of training tokens, ends included, ``types`` that of
-    distinct ones.
+    Null texts count as empty ones. The sections are written to the shared folder. ``tokens``
+    is the number of training tokens, ends included, ``types`` that of distinct ones.
     """
 
     def __init__(self, docs: DataFrame):
-        self._spark = docs.sparkSession
         texts = docs.select("text")
 
         def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,161 +162,140 @@ class LanguageModel:
                 yield pa.RecordBatch.from_arrays([pa.array([sum(len(spaced_words(t)) + 1 for t in text_bytes(batch.column(0)))])], ["n"])
 
         self.tokens = texts.mapInArrow(measure, "n long").agg(F.sum("n")).first()[0] or 0
-        self.sections = 1 << max(0, math.ceil(math.log2(max(1, self.tokens) / SECTION)))
-        floor = max(1.0, self.tokens / MOST_NGRAMS)
-        sections = self.sections
+        self.sections = sections = 1 << max(0, math.ceil(math.log2(max(1, self.tokens) / SECTION)))
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for tokens, lengths in _chunks(t for batch in batches for t in text_bytes(batch.column(0))):
-                inner = ~_starts(lengths)
-                for order, hashes in enumerate((tokens[inner], _pairs(tokens)[inner[1:]])):
+                for order, hashes in enumerate(_ngrams(tokens, ~_starts(lengths))):
                     found, times = np.unique(hashes, return_counts=True)
-                    place = _section(found, sections)
-                    by_place = np.argsort(place, kind="stable")
-                    cuts = np.searchsorted(place[by_place], np.arange(sections + 1))
-                    parts = [by_place[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-                    used = [i for i, part in enumerate(parts) if len(part)]
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            pa.array([order] * len(used), pa.int32()),
-                            pa.array(used, pa.int32()),
-                            pa.array([found[parts[i]].tobytes() for i in used], pa.binary()),
-                            pa.array([times[parts[i]].astype(np.uint32).tobytes() for i in used], pa.binary()),
-                        ],
-                        ["order", "section", "ngrams", "times"],
-                    )
+                    cuts, columns = _by_section(order, found, sections)
+                    yield _filled(["order", "section", "ngrams", "times"], [*columns, _binaries(times.astype(np.uint32), cuts)])
 
         def merge(table: pa.Table) -> pa.Table:
-            hashes = np.concatenate([np.frombuffer(b.as_buffer(), np.uint64) for b in table["ngrams"]])
-            times = np.concatenate([np.frombuffer(b.as_buffer(), np.uint32) for b in table["times"]])
-            found, inverse = np.unique(hashes, return_inverse=True)
-            totals = np.bincount(inverse, times, len(found)).astype(np.int64)
-            frequent = totals >= floor
-            steps = np.floor(np.log(totals[frequent] / floor) / math.log(STEP) + 1e-9).astype(np.int64)
+            order = table["order"][0].as_py()
+            found, inverse = np.unique(_joined(table["ngrams"], KEYS[order]), return_inverse=True)
+            totals = np.bincount(inverse, _joined(table["times"], np.uint32), len(found)).astype(np.int64)
+            steps = np.floor(np.log(totals) / math.log(STEP) + 1e-9).astype(np.int64)
             # Of pairs, only the filter is needed.
-            shown = slice(None) if table["order"][0].as_py() == 0 else slice(0)
+            shown = slice(None) if order == 0 else slice(0)
             return pa.table(
                 {
                     "order": table["order"][:1],
                     "section": table["section"][:1],
-                    "filter": pa.array([_section_filter(found[frequent], steps)], pa.binary()),
+                    "filter": pa.array([_section_filter(found.astype(np.uint64), steps)], pa.binary()),
                     "types_by_step": pa.array([np.bincount(steps)[shown]], pa.list_(pa.int64())),
-                    "tokens_by_step": pa.array([np.bincount(steps, totals[frequent]).astype(np.int64)[shown]], pa.list_(pa.int64())),
-                    "words": pa.array([found[shown].view(np.int64)], pa.list_(pa.int64())),
-                    "counts": pa.array([totals[shown]], pa.list_(pa.int64())),
+                    "tokens_by_step": pa.array([np.bincount(steps, totals).astype(np.int64)[shown]], pa.list_(pa.int64())),
+                    "words": pa.array([found[shown].tobytes()], pa.binary()),
+                    "counts": pa.array([totals[shown].tobytes()], pa.binary()),
                 }
             )
 
-        merged = stored(
+        self._merged = stored(
             texts.mapInArrow(count, "order int, section int, ngrams binary, times binary")
             .groupBy("order", "section")
-            .applyInArrow(
-                merge,
-                "order int, section int, filter binary, types_by_step array<long>, tokens_by_step array<long>, words array<long>, counts array<long>",
-            ),
+            .applyInArrow(merge, "order int, section int, filter binary, types_by_step array<long>, tokens_by_step array<long>, words binary, counts binary"),
             "ngram-sections",
         )
-        self.types = merged.agg(F.sum(F.size("words"))).first()[0] or 0
-        self._words = merged.select(F.inline(F.arrays_zip("words", "counts"))).toDF("word", "times")
-        self._share(merged)
-
-    def _share(self, merged: DataFrame) -> None:
-        rows = merged.select("order", "section", "filter", "types_by_step", "tokens_by_step").collect()
-        parts: list[bytes] = [b""] * (2 * self.sections)
+        by_step = self._merged.select(F.posexplode(F.arrays_zip("types_by_step", "tokens_by_step")).alias("step", "n")).groupBy("step")
         types, tokens = np.zeros(128, np.int64), np.zeros(128, np.int64)
-        for row in rows:
-            parts[row.order * self.sections + row.section] = bytes(row.filter)
-            types[: len(row.types_by_step)] += np.array(row.types_by_step, np.int64)
-            tokens[: len(row.tokens_by_step)] += np.array(row.tokens_by_step, np.int64)
-        sizes = np.array([len(p) for p in parts])
-        counts = CountFilter(np.frombuffer(b"".join(parts), np.uint8), np.cumsum(sizes) - sizes, 8 * sizes, self.sections)
-        # One more word stands for all that training hasn't seen; each word counts once more.
-        outside, missing = self.types - types.sum() + 1, self.tokens - tokens.sum()
+        for row in by_step.agg(F.sum("n.types_by_step").alias("types"), F.sum("n.tokens_by_step").alias("tokens")).collect():
+            types[row.step], tokens[row.step] = row.types, row.tokens
+        self.types = int(types.sum())
+        # Each word counts once more, and one more word stands for all that training hasn't seen.
         everything = self.tokens + self.types + 1
-        unseen = math.log10((missing + outside) / outside / everything)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            steps = np.where(types > 0, np.log10((tokens + types) / np.maximum(types, 1) / everything), unseen)
-        known = self._words.where(F.col("times") * MOST_FREQUENT_WORDS >= self.tokens).toArrow().sort_by("word")
-        self._shared = self._spark.sparkContext.broadcast(
-            (counts, np.append(steps, unseen), known["word"].to_numpy(), np.log10(known["times"].to_numpy() + 1.0))
-        )
-
-    def _scored(self, text: Column) -> Column:
-        shared = self._shared
-        kind = "n_tokens bigint, known bigint, weight double, rare array<bigint>, score double"
+        self._by_step = np.log10(np.append(np.where(types > 0, (tokens + types) / np.maximum(types, 1), 1), 1) / everything)
 
-        def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            counts, by_step, frequent, weights = shared.value
-            for texts in batches:
-                parts = [_score(tokens, lengths, counts, by_step, frequent, weights) for tokens, lengths in _chunks(iter(text_bytes(texts)))]
-                sizes = np.concatenate([[0], *(p[3] for p in parts)]).astype(np.int32)
-                rare = pa.ListArray.from_arrays(np.cumsum(sizes, dtype=np.int32), np.concatenate([np.empty(0, np.int64), *(p[4] for p in parts)]))
-                flat = [pa.array(np.concatenate([np.empty(0, t), *(p[i] for p in parts)])) for i, t in ((0, np.int64), (1, np.int64), (2, float), (5, float))]
-                yield pa.StructArray.from_arrays([*flat[:3], rare, flat[3]], ["n_tokens", "known", "weight", "rare", "score"])
+    def _answers(self, chunks: DataFrame) -> DataFrame:
+        """What the sections know of each chunk's distinct n-grams, in sorted order."""
+        sections = self.sections
+        # More text than the model was trained on is dealt over copies of the sections.
+        copies = 1 + (chunks.agg(F.sum("size")).first()[0] or 0) // (2 * sections * SECTION)
 
-        return F.arrow_udf(run, kind)(text)
+        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for chunk, lengths, types, ranks in zip(*batch.columns, strict=True):
+                    inner = ~_starts(np.array(lengths.as_py()))
+                    for order, hashes in enumerate(_ngrams(_unpacked(types.as_py(), ranks.as_py()), inner)):
+                        _, columns = _by_section(order, np.unique(hashes), sections)
+                        same = [pa.array(np.full(sections, n)) for n in (chunk.as_py(), chunk.as_py() % copies)]
+                        yield _filled(["chunk", "copy", "order", "section", "ngrams"], [*same, *columns])
+
+        def answer(section: pa.Table, asked: pa.Table) -> pa.Table:
+            names = ["chunk", "order", "section", "steps", "times"]
+            if not len(asked):
+                return pa.table([pa.array([], t) for t in (pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary())], names)
+            order = asked["order"][0].as_py()
+            hashes = _joined(asked["ngrams"], KEYS[order]).astype(np.uint64)
+            cuts = np.cumsum([0, *pa.compute.binary_length(asked["ngrams"]).to_numpy()]) // np.dtype(KEYS[order]).itemsize
+            steps, times = np.full(len(hashes), -1, np.int8), np.zeros(len(hashes) if order == 0 else 0, np.int64)
+            if len(section):
+                steps = _steps(section["filter"][0].as_py(), hashes)
+                if order == 0:
+                    words, counts = _joined(section["words"], np.uint64), _joined(section["counts"], np.int64)
+                    at = np.minimum(np.searchsorted(words, hashes), len(words) - 1)
+                    times = np.where(words[at] == hashes, counts[at], 0)
+            return pa.table([asked["chunk"], asked["order"], asked["section"], _binaries(steps, cuts), _binaries(times, cuts if order == 0 else 0 * cuts)], names)
+
+        asked = chunks.select("chunk", "lengths", "types", "ranks").mapInArrow(ask, "chunk long, copy long, order int, section int, ngrams binary")
+        known = self._merged.select("order", "section", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(copies - 1).cast("long"))).alias("copy"), "filter", "words", "counts")
+        keys = ("order", "section", "copy")
+        return known.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInArrow(answer, "chunk long, order int, section int, steps binary, times binary")
 
     def score(self, docs: DataFrame, *keep: str) -> DataFrame:
         """One row for each row of ``docs``: the columns ``keep`` and the text's figures.
 
         ``n_tokens``: words and the end; ``n_known``: those that training has seen;
         ``base_score``: log10 probability by exact word counts with one added to each;
-        ``score``: log10 probability by the model. Exact counts of frequent words are broadcast;
-        those of rare words are joined.
+        ``score``: log10 probability by the model. The texts' words are written to the shared
+        folder as hashes.
         """
         names = [f"_kept_{i}" for i in range(len(keep))]
-        kept = [F.col(column).alias(name) for column, name in zip(keep, names, strict=True)]
-        scored = stored(
-            docs.select(*kept, self._scored(F.col("text")).alias("_text")).select(*names, "_text.*", F.monotonically_increasing_id().alias("_row")),
-            "text-scores",
-        )
-        rare = (
-            scored.select("_row", F.explode("rare").alias("word"))
-            .join(self._words, "word")
-            .groupBy("_row")
-            .agg(F.count("*").alias("more"), F.sum(F.log10(F.col("times") + 1)).alias("more_weight"))
-        )
-        everything = math.log10(self.tokens + self.types + 1)
-        return scored.join(rare, "_row", "left").select(
-            *[F.col(name).alias(column) for column, name in zip(keep, names, strict=True)],
-            "n_tokens",
-            (F.col("known") + F.coalesce("more", F.lit(0))).alias("n_known"),
-            (F.col("weight") + F.coalesce("more_weight", F.lit(0.0)) - F.col("n_tokens") * everything).alias("base_score"),
-            "score",
-        )
-
+        kept = F.struct(F.lit(True).alias("_row"), *[F.col(column).alias(name) for column, name in zip(keep, names, strict=True)])
+        texts = docs.select("text", kept.alias("kept"))
 
-def _score(tokens, lengths, counts, by_step, frequent, weights) -> tuple[np.ndarray, ...]:
-    """Per text: tokens, frequent known ones and their weight, rare ones (sizes, words), score."""
-    text = np.repeat(np.arange(len(lengths)), lengths)
-    inner = ~_starts(lengths)
-    types, place = np.unique(tokens, return_inverse=True)
-    steps = counts.steps(types, 0)
-    alone = by_step[steps][place]
-
-    pair = np.full(len(tokens), -1)
-    pair[1:] = counts.steps(_pairs(tokens), 1)
-    pair[~inner] = -1
-    step_before = np.concatenate([[-1], steps[place][:-1]])
+        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                at = 0
+                for tokens, lengths in _chunks(iter(text_bytes(batch.column(0)))):
+                    rows = batch.column(1).slice(at, len(lengths))
+                    at += len(lengths)
+                    whole = np.array([0, len(lengths)], np.int32)
+                    columns = [pa.array([len(tokens)]), pa.ListArray.from_arrays(whole, pa.array(lengths, pa.int32())), *(pa.array([b]) for b in _packed(tokens))]
+                    yield pa.RecordBatch.from_arrays([*columns, pa.ListArray.from_arrays(whole, rows)], ["size", "lengths", "types", "ranks", "kept"])
+
+        chunk_type = StructType.fromDDL("size long").add("lengths", ArrayType(IntegerType())).add("types", BinaryType()).add("ranks", BinaryType())
+        chunks = stored(texts.mapInArrow(cut, chunk_type.add("kept", ArrayType(texts.schema["kept"].dataType))).withColumn("chunk", F.monotonically_increasing_id()), "text-chunks")
+        by_step, everything = self._by_step, math.log10(self.tokens + self.types + 1)
+
+        def finish(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+            answers = answers.sort_by([("order", "ascending"), ("section", "ascending")])
+            lengths = np.array(chunk["lengths"][0].as_py())
+            tokens, inner = _unpacked(chunk["types"][0].as_py(), chunk["ranks"][0].as_py()), ~_starts(lengths)
+            places = [np.unique(hashes, return_inverse=True)[1] for hashes in _ngrams(tokens, inner)]
+            steps, times = _joined(answers["steps"], np.int8).astype(np.int64), _joined(answers["times"], np.int64)
+            word, pair, weight = np.full(len(tokens), -1), np.full(len(tokens), -1), np.zeros(len(tokens))
+            word[inner], pair[inner], seen = steps[places[0]], steps[len(times) :][places[1]], times[places[0]]
+            weight[inner] = np.log10(seen + 1.0) - everything
+            known = np.zeros(len(tokens))
+            known[inner] = seen > 0
+            text = np.repeat(np.arange(len(lengths)), lengths)
+            totals = [np.bincount(text, values, len(lengths)) for values in (known, weight, _chances(word, pair, inner, by_step))]
+            columns = [chunk["kept"].combine_chunks().flatten(), lengths - 1, totals[0].astype(np.int64), *totals[1:]]
+            return pa.table(columns, ["kept", "n_tokens", "n_known", "base_score", "score"])
+
+        figures = StructType().add("kept", chunks.schema["kept"].dataType.elementType)
+        for field in StructType.fromDDL("n_tokens long, n_known long, base_score double, score double"):
+            figures = figures.add(field)
+        scored = chunks.groupBy("chunk").cogroup(self._answers(chunks).groupBy("chunk")).applyInArrow(finish, figures)
+        return scored.select(*[F.col("kept")[name].alias(column) for column, name in zip(keep, names, strict=True)], *figures.names[1:])
+
+
+def _chances(word: np.ndarray, pair: np.ndarray, inner: np.ndarray, by_step: np.ndarray) -> np.ndarray:
+    """Each token's log10 probability from the steps of its word and of the pair it ends."""
+    step_before = np.concatenate([[-1], word[:-1]])
     # The start mark isn't a counted token; nothing is mixed in after it.
     mixed = inner & (step_before >= 0) & np.concatenate([[False], inner[:-1]])
     after_known = np.concatenate([[False], pair[:-1] >= 0])
     weight = np.where(mixed, np.where(after_known, PAIR_WEIGHTS[1], PAIR_WEIGHTS[0]), 0.0)
     follows = np.where(pair >= 0, np.minimum(1.0, STEP ** (pair - step_before).astype(float)), 0.0)
-    chance = np.log10(weight * follows + (1 - weight) * 10.0**alone)
-    score = np.bincount(text, np.where(inner, chance, 0), len(lengths))
-
-    signed = types.view(np.int64)
-    at = np.minimum(np.searchsorted(frequent, signed), max(len(frequent) - 1, 0))
-    is_frequent = frequent[at] == signed if len(frequent) else np.zeros(len(signed), bool)
-    gained = np.where(is_frequent, weights[at] if len(frequent) else 0.0, 0.0)
-    known = is_frequent[place] & inner
-    rare = ~is_frequent[place] & inner
-    return (
-        lengths - 1,
-        np.bincount(text, known, len(lengths)).astype(np.int64),
-        np.bincount(text, np.where(known, gained[place], 0), len(lengths)),
-        np.bincount(text, rare, len(lengths)).astype(np.int64),
-        tokens[rare].view(np.int64),
-        score,
-    )
+    return np.where(inner, np.log10(weight * follows + (1 - weight) * 10.0 ** by_step[word]), 0)

@@ -80,3 +80,13 @@ def test_probabilities_match_exact_word_counts(spark):
         assert rows[i].score < 0
     repeated = model.score(docs.where("doc_id between 4 and 39"), "doc_id").agg(F.avg("score"), F.avg("base_score")).first()
     assert repeated[0] > repeated[1]
+
+
+def test_rare_words_and_pairs_count_in_a_large_corpus(spark):
+    common = spark.range(36).select(F.repeat(F.lit("a "), 1 << 20).alias("text"))
+    rare = spark.createDataFrame([("one quick brown fox jumps",)], "text string")
+    model = LanguageModel(common.unionByName(rare))
+    asked = spark.createDataFrame([(0, "one quick brown fox jumps"), (1, "jumps fox brown quick one"), (2, "six words never seen before")], "doc_id long, text string")
+    found = {r.doc_id: r for r in model.score(asked, "doc_id").collect()}
+    assert [found[i].n_known for i in range(3)] == [6, 6, 1]
+    assert found[0].score > found[1].score + 1 > found[2].score + 1
