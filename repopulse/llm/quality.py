@@ -2,14 +2,14 @@
 
 One zstandard dictionary is built from excerpts of good texts, one from excerpts of bad
 texts. A text is compressed with either, and the difference of the two sizes over their sum
-says which kind it resembles. A logistic curve, fitted to labelled texts that are in neither
-dictionary, turns the difference into the probability that the text is good.
-
-What is compressed is a text's outline: capitals, digits, punctuation and spacing without
-the small letters, with a repeated word replaced by its number in the run. So the score
-depends on form rather than on vocabulary or language. The outline is compressed in short
-blocks, each against the whole dictionary; long texts thus count in full and can't outweigh
-the dictionary with what they hold themselves.
+says which kind it resembles. The same is done with the text's outline: capitals, digits,
+punctuation and spacing without the small letters, with a repeated word replaced by its number
+in the run. The whole text tells good from bad in any script, the outline by form alone. A
+logistic curve, fitted to labelled texts that are in no dictionary, turns both differences into
+the probability that the text is good.
+
+Everything is compressed in short blocks, each against the whole dictionary; long texts thus
+count in full and can't outweigh the dictionary with what they hold themselves.
 """
 
 from __future__ import annotations
@@ -60,44 +60,54 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(dict_data=content, level=3, write_content_size=False, write_checksum=False, write_dict_id=False)
 
 
+def _difference(text: bytes, good: zstandard.ZstdCompressor, bad: zstandard.ZstdCompressor) -> float:
+    blocks = [text[k : k + BLOCK] for k in range(0, len(text), BLOCK)] or [b""]
+    a = sum(len(good.compress(b)) for b in blocks)
+    b = sum(len(bad.compress(b)) for b in blocks)
+    return (b - a) / (a + b)
+
+
 @dataclass(frozen=True)
 class QualityModel:
-    """Two dictionaries and the curve's parameters. Without a dictionary, all texts score alike."""
+    """Dictionaries (good, bad) of texts and of outlines, and the curve's parameters.
+
+    Without dictionaries, all texts score alike.
+    """
 
-    good: bytes
-    bad: bytes
-    slope: float = 0.0
+    texts: tuple[bytes, bytes] | None
+    outlines: tuple[bytes, bytes] | None
+    slopes: tuple[float, float] = (0.0, 0.0)
     intercept: float = 0.0
 
-    def difference(self, text: Column) -> Column:
-        """From -1 (like the bad texts) to 1 (like the good ones); 0 for null and empty texts."""
-        good, bad = self.good, self.bad
+    def differences(self, text: Column) -> Column:
+        """For the text and its outline, from -1 (like the bad ones) to 1 (like the good ones).
+
+        Both are 0 for null and empty texts.
+        """
+        dictionaries = (self.texts, self.outlines) if self.texts and self.outlines and all(self.texts) else None
 
         def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            if good and bad:
-                small_if_good, small_if_bad = _compressor(good), _compressor(bad)
+            if dictionaries:
+                whole, form = ([_compressor(d) for d in pair] for pair in dictionaries)
             for texts in batches:
-                found = np.zeros(len(texts))
-                for i, text in enumerate(text_bytes(texts)):
-                    if text and good and bad:
-                        form = outline(text)
-                        blocks = [form[k : k + BLOCK] for k in range(0, len(form), BLOCK)] or [b""]
-                        a = sum(len(small_if_good.compress(b)) for b in blocks)
-                        b = sum(len(small_if_bad.compress(b)) for b in blocks)
-                        found[i] = (b - a) / (a + b)
-                yield pa.array(found)
-
-        return F.arrow_udf(measure, "double")(text)
+                found = np.zeros((len(texts), 2))
+                for i, text in enumerate(text_bytes(texts) if dictionaries else ()):
+                    if text:
+                        found[i] = _difference(text, *whole), _difference(outline(text), *form)
+                yield pa.StructArray.from_arrays([pa.array(found[:, 0].copy()), pa.array(found[:, 1].copy())], ["text", "outline"])
+
+        return F.arrow_udf(measure, "text double, outline double")(text)
 
     def score(self, text: Column) -> Column:
         """The probability (0 to 1) that the text is good."""
-        return 1 / (1 + F.exp(-(F.lit(self.slope) * self.difference(text) + F.lit(self.intercept))))
+        found = self.differences(text)
+        return 1 / (1 + F.exp(-(F.lit(self.slopes[0]) * found["text"] + F.lit(self.slopes[1]) * found["outline"] + F.lit(self.intercept))))
 
 
-def _fit_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Logistic regression on one input by Newton's method, with a weak pull towards 0."""
-    inputs, weights = np.column_stack([x, np.ones_like(x)]), np.zeros(2)
-    ridge = np.diag([1e-3, 1e-3])
+def _fit_curve(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Logistic regression by Newton's method, with a weak pull towards 0. The intercept is last."""
+    inputs = np.column_stack([x, np.ones(len(x))])
+    weights, ridge = np.zeros(inputs.shape[1]), 1e-3 * np.eye(inputs.shape[1])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(inputs @ weights, -30, 30)))
         slope = inputs.T @ (y - p) - ridge @ weights
@@ -105,7 +115,7 @@ def _fit_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
         weights += np.clip(step, -20, 20)
         if np.abs(step).max() < 1e-9:
             break
-    return float(weights[0]), float(weights[1])
+    return weights
 
 
 def fit_quality_model(docs: DataFrame, labels: DataFrame, texts_per_label: int = 2000) -> QualityModel:
@@ -133,13 +143,16 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, texts_per_label: int =
     for_dictionary = F.pmod("place", F.lit(4)) == 0
     excerpts = sample.where(for_dictionary).select("label", "place", F.substring("text", start, F.lit(EXCERPT_SOURCE)).alias("text"))
     rows = excerpts.orderBy("place", "text").limit(2 * texts_per_label).collect()
-    parts = {q: [outline(r.text.encode())[:EXCERPT] for r in rows if r.label == q] for q in (0, 1)}
-    good, bad = (b"\n".join(parts[q])[:DICTIONARY] for q in (1, 0))
-    model = QualityModel(good, bad)
-    measured = sample.where(~for_dictionary).select("label", model.difference(F.col("text")).alias("x")).limit(2 * texts_per_label).collect()
+    parts = {q: [r.text.encode() for r in rows if r.label == q] for q in (1, 0)}
+    texts = tuple(b"\n".join(t[:EXCERPT] for t in parts[q])[:DICTIONARY] for q in (1, 0))
+    outlines = tuple(b"\n".join(outline(t)[:EXCERPT] for t in parts[q])[:DICTIONARY] for q in (1, 0))
+    # Texts without any form still need a dictionary to be compared with.
+    outlines = tuple(o or b" " for o in outlines)
+    differences = QualityModel(texts, outlines).differences(F.col("text"))
+    measured = sample.where(~for_dictionary).select("label", differences.alias("x")).limit(2 * texts_per_label).collect()
     y = np.array([r.label for r in measured], float)
-    x = np.array([r.x for r in measured], float)
-    if not (good and bad) or not 0 < y.sum() < len(y):
+    if not all(texts) or not 0 < y.sum() < len(y):
         share = float(np.clip(y.mean(), 0.01, 0.99)) if len(y) else 0.5
-        return QualityModel(b"", b"", 0.0, float(np.log(share / (1 - share))))
-    return QualityModel(good, bad, *_fit_curve(x, y))
+        return QualityModel(None, None, intercept=float(np.log(share / (1 - share))))
+    *slopes, intercept = _fit_curve(np.array([tuple(r.x) for r in measured]), y).tolist()
+    return QualityModel(texts, outlines, tuple(slopes), intercept)

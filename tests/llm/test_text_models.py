@@ -40,6 +40,15 @@ def test_quality_of_unseen_texts(spark):
     assert all((r.found > 0.7) == bool(r.doc_id % 2) for r in scored if r.doc_id is not None and 300 <= r.doc_id < 400)
 
 
+def test_quality_of_texts_without_ascii_letters(spark):
+    rng = random.Random(4)
+    kinds = ["скидка купи дёшево приз казино клик ставка бонус".split(), "дом река мост камень город поле лес дорога".split()]
+    docs = spark.createDataFrame([(i, " ".join(rng.sample(kinds[i % 2], 8) * 4)) for i in range(400)], "doc_id long, text string")
+    model = fit_quality_model(docs, spark.createDataFrame([(i, i % 2) for i in range(300)], "doc_id long, quality int"))
+    scored = docs.where("doc_id >= 300").select("doc_id", model.score(F.col("text")).alias("found")).collect()
+    assert all((r.found > 0.7) == bool(r.doc_id % 2) for r in scored)
+
+
 def test_quality_without_labels(spark):
     docs = spark.createDataFrame([(1, "a text")], "doc_id long, text string")
     model = fit_quality_model(docs, spark.createDataFrame([], "doc_id long, quality int"))
