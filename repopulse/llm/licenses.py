@@ -1,7 +1,8 @@
 """Licences stated in texts: known sentences first, then rules on their order.
 
-A text is cut into sentences. Each is normalised and looked up among known licence sentences,
-which gives a sequence of sentence names. Rules then read the sequence: each names a licence
+Texts are searched for known licence sentences, however they are wrapped, indented or punctuated.
+A sentence has to start and end where a line or a sentence of the text does. This gives a
+sequence of sentence names. Rules then read the sequence: each names a licence
 and the sentences, one after another, that state it. Rules are tried in order, longer and more
 specific ones first, and use up the sentences they match. All of it is built-in Spark functions.
 """
@@ -33,6 +34,13 @@ SENTENCES = {
     "gpl3-later": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
     "gpl2-later": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 2 of the License, or (at your option) any later version",
     "gpl3-only": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, version 3",
+    "lgpl-free": "This library is free software",
+    "lgpl21-later": "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 2.1 of the License, or (at your option) any later version",
+    "lgpl3-later": "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+    "agpl3-later": "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+    "epl1": "This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0",
+    "epl2": "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+    "epl2-version": "This program and the accompanying materials are made available under the terms of the Eclipse Public License v. 2.0",
     "mpl2": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     "unlicense": "This is free and unencumbered software released into the public domain",
     "cc-by": "Licensed under CC BY 4.0",
@@ -41,6 +49,12 @@ SENTENCES = {
     "cc0": "Licensed under CC0 1.0",
 }
 
+# Licences that an SPDX line may name.
+SPDX = (
+    "0BSD AGPL-3.0-only AGPL-3.0-or-later Apache-2.0 BSD-2-Clause BSD-3-Clause BSL-1.0 CC-BY-4.0 CC-BY-NC-4.0 CC-BY-SA-4.0 CC0-1.0 EPL-1.0 EPL-2.0 GPL-2.0-only "
+    "GPL-2.0-or-later GPL-3.0-only GPL-3.0-or-later ISC LGPL-2.1-only LGPL-2.1-or-later LGPL-3.0-only LGPL-3.0-or-later MIT MPL-2.0 Unlicense Zlib"
+).split()
+
 # Licences by SPDX name with the sentences that state them, in the order they are tried.
 RULES = [
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
@@ -57,36 +71,59 @@ RULES = [
     ("MIT", ["mit-licensed"]),
     ("MIT", ["mit-short"]),
     ("ISC", ["isc-grant"]),
+    *[(licence, [free, later]) for free in ("lgpl-free", "gpl-free") for licence, later in (("LGPL-2.1-or-later", "lgpl21-later"), ("LGPL-3.0-or-later", "lgpl3-later"))],
+    ("AGPL-3.0-or-later", ["gpl-free", "agpl3-later"]),
+    ("EPL-1.0", ["epl1"]),
+    ("EPL-2.0", ["epl2"]),
+    ("EPL-2.0", ["epl2-version"]),
     ("MPL-2.0", ["mpl2"]),
     ("Unlicense", ["unlicense"]),
     ("CC-BY-4.0", ["cc-by"]),
     ("CC-BY-SA-4.0", ["cc-by-sa"]),
     ("CC-BY-NC-4.0", ["cc-by-nc"]),
     ("CC0-1.0", ["cc0"]),
+    *[(licence, [f"spdx-{licence}"]) for licence in SPDX],
 ]
 
-_SENTENCE_END = r"[.!?;:](?=\s|$)"
-_BETWEEN_WORDS = r"[^a-z0-9]+"
+# Stands for the end of a sentence in a normalised text; line ends stay.
+_STOP = "\x01"
+_GAP, _EDGE = f"[ \n{_STOP}]++", f"[\n{_STOP}]"
+_OPENING = "this (?:project|software|program|library|package|code|file|repository) is "
 
 
 def normalised(sentence: str) -> str:
-    return re.sub(_BETWEEN_WORDS, " ", sentence.lower()).strip()
+    return re.sub(r"[^a-z0-9]+", " ", sentence.lower()).strip()
 
 
-def _normalised(sentence: Column) -> Column:
-    return F.trim(F.regexp_replace(F.lower(sentence), _BETWEEN_WORDS, " "))
+def _spdx_names() -> dict[str, str]:
+    """Normalised SPDX names; the older ones of the GNU licences lack "only"."""
+    return {normalised(form): f"spdx-{name}" for name in SPDX for form in (name, name.removesuffix("-only"))}
 
 
-def _known(sentence: Column) -> Column:
-    """The sentence's name, or null. Its last or first line may be a sentence of its own."""
-    # "v. 2.0" ends a sentence for the splitter, so only what stands before it is looked up.
-    names = {normalised(re.split(_SENTENCE_END, text)[0]): name for name, text in SENTENCES.items()}
-    table = F.create_map(*[F.lit(part) for item in names.items() for part in item])
-    lines = F.split(F.trim(sentence), r"\n")
-    return F.coalesce(
-        table[_normalised(sentence)],
-        F.when(F.size(lines) > 1, F.coalesce(table[_normalised(F.element_at(lines, -1))], table[_normalised(F.element_at(lines, 1))])),
+def _any_of(sentences: dict[str, str]) -> str:
+    # A sentence that begins like a shorter one is tried before it.
+    return "|".join(s.replace(" ", _GAP) for s in sorted(sentences, key=len, reverse=True))
+
+
+def _known(text: Column) -> Column:
+    """Names of the known sentences in text order."""
+    known = {normalised(sentence): name for name, sentence in SENTENCES.items()}
+    spdx = _spdx_names()
+    # An SPDX line may join several licences by "or" and "and".
+    pattern = (
+        f"(?:^|{_EDGE}) ?(?:{_OPENING})?(?:{_any_of(known)})(?= ?(?:{_EDGE}|$)| see | which )"
+        f"|(?:(?:^|{_EDGE}) ?spdx license identifier{_GAP}|(?!^)\\G (?:or|and) )(?:{_any_of(spdx)})(?= ?(?:{_EDGE}|$)| or | and | with )"
     )
+    names = known | {f"{before} {name}": value for name, value in spdx.items() for before in ("spdx license identifier", "or", "and")}
+    table = F.create_map(*[F.lit(part) for item in names.items() for part in item])
+    later = F.regexp_replace(F.lower(text), r"(?<=gpl-[23]\.[01])\+", " or later")
+    plain = F.regexp_replace(F.regexp_replace(later, r"[.!?;:](?=\s|$)", _STOP), f"[^a-z0-9\n{_STOP}]+", " ")
+
+    def name(found: Column) -> Column:
+        words = F.trim(F.regexp_replace(found, _GAP, " "))
+        return F.coalesce(table[words], table[F.regexp_replace(words, f"^{_OPENING}", "")])
+
+    return F.transform(F.regexp_extract_all(plain, F.lit(pattern), F.lit(0)), name)
 
 
 def licence_scan(docs: DataFrame) -> DataFrame:
@@ -96,7 +133,7 @@ def licence_scan(docs: DataFrame) -> DataFrame:
     licences without repeats, sorted. Both are empty for null and empty texts and for texts
     that state none.
     """
-    sentences = F.filter(F.transform(F.split(F.coalesce("text", F.lit("")), _SENTENCE_END), _known), lambda name: name.isNotNull())
+    sentences = _known(F.coalesce("text", F.lit("")))
     rules = F.array(*[F.struct(F.lit(licence).alias("licence"), F.lit(f" {'  '.join(names)} ").alias("names")) for licence, names in RULES])
     start = F.struct(F.array().cast("array<string>").alias("found"), F.concat(F.lit(" "), F.array_join("sentences", "  "), F.lit(" ")).alias("left"))
 

@@ -87,6 +87,49 @@ def test_licences(spark):
     assert found == {0: [], 1: [], 2: [], 3: ["MIT"], 4: ["GPL-3.0-or-later"], 5: ["Apache-2.0", "CC-BY-NC-4.0"]}
 
 
+def test_standard_licence_notices(spark):
+    # The standard texts; the copyright holder is made up.
+    mit = """MIT License
+
+Copyright (c) 2020 Jo Doe
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND."""
+    isc = """Copyright (c) 2020 Jo Doe
+Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies."""
+    gnu = """ * This {} is free software; you can redistribute it and/or
+ * modify it under the terms of the GNU {}General Public License
+ * as published by the Free Software Foundation; either version {}
+ * of the License, or (at your option) any later version."""
+    epl = "This program and the accompanying materials are made\navailable under the terms of the Eclipse Public License 2.0\nwhich is available at https://www.eclipse.org/legal/epl-2.0/"
+    expected = [
+        (mit, ["MIT"]),
+        (isc, ["ISC"]),
+        (gnu.format("program", "", "2"), ["GPL-2.0-or-later"]),
+        (gnu.format("library", "Lesser ", "2.1"), ["LGPL-2.1-or-later"]),
+        (gnu.format("program", "Affero ", "3"), ["AGPL-3.0-or-later"]),
+        (epl, ["EPL-2.0"]),
+        ("This project is licensed under the MIT License - see the [LICENSE](LICENSE) file for details.", ["MIT"]),
+        ("// SPDX-License-Identifier: MIT OR Apache-2.0\nint x;", ["Apache-2.0", "MIT"]),
+        ("# SPDX-License-Identifier: GPL-2.0+", ["GPL-2.0-or-later"]),
+        ("MIT or Apache-2.0", []),
+    ]
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(expected)], "doc_id long, text string")
+    found = {r.doc_id: r.licences for r in licence_scan(docs).collect()}
+    assert [found[i] for i in range(len(expected))] == [licences for _, licences in expected]
+
+
 def test_shards_fit_their_limit(spark):
     rng = random.Random(8)
     rows = [(1 if rng.random() < 0.4 else i, rng.randrange(1, 90), str(i)) for i in range(3000)] + [(None, None, None), (9, 5, "same"), (9, 5, "same")]
