@@ -3,7 +3,8 @@
 A page's tags become a tree, with the end tags that HTML lets authors leave out put in. Parts
 that a browser doesn't show are dropped. The rest is written with each block on lines of its
 own, a blank line around paragraphs and headings, list items with their mark or number, and
-table cells in aligned columns.
+table cells in aligned columns. A table row with a cell of several lines is written cell by
+cell, each as a block that keeps its own layout.
 """
 
 from __future__ import annotations
@@ -158,6 +159,18 @@ def _aligned(rows: list[list[str]]) -> list[str]:
     return ["  ".join(cell.ljust(width) for cell, width in zip(row, widths, strict=False)).rstrip() for row in rows]
 
 
+def _table_blocks(rows: list[list[str]]) -> list[list[str]]:
+    """Runs of aligned rows, and the cells of rows that hold one of several lines."""
+    aligned = iter(_aligned([row for row in rows if not any("\n" in cell for cell in row)]))
+    blocks: list[list[str]] = [[]]
+    for row in rows:
+        if any("\n" in cell for cell in row):
+            blocks += [*(cell.split("\n") for cell in row if cell), []]
+        elif line := next(aligned):
+            blocks[-1].append(line)
+    return [block for block in blocks if block]
+
+
 def render(html: str | None) -> str:
     """The page's visible text; empty for null and for a page without any."""
     page, outer = _Page(), []
@@ -203,7 +216,9 @@ def render(html: str | None) -> str:
             todo.extend((child, False) if isinstance(child, Element) else (child, False) for child in reversed(node.children))
             continue
         if name in ("td", "th") and tables:
-            cell, page = " ".join(page.text().split()), outer.pop()
+            cell, page = page.text(), outer.pop()
+            if "\n" not in cell:
+                cell = cell.strip()
             if not tables[-1]:
                 tables[-1].append([])
             tables[-1][-1].append(cell)
@@ -211,11 +226,15 @@ def render(html: str | None) -> str:
         if name in BLOCKS:
             page.end_line(name in SPACED and not (name in ("ul", "ol") and len(lists) > 1))
         if name == "table":
-            for line in _aligned(tables.pop()):
-                if line:
-                    page.begin()
-                    page.line += line
-                    page.end_line()
+            for block in _table_blocks(tables.pop()):
+                page.gap = True
+                for line in block:
+                    if line:
+                        page.begin()
+                        page.line += line
+                        page.end_line()
+                    else:
+                        page.lines.append("")
             page.gap = True
         elif name in ("ul", "ol"):
             lists.pop()

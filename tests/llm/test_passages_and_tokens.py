@@ -65,6 +65,9 @@ def test_byte_pairs_match_the_tokenizers_library(spark):
         ("<title>T</title><p>One<p>Two &amp; <b>three</b>", "One\n\nTwo & three"),
         ("<ul><li>a<li>b<ol><li>c<li>d</ol></ul>e", "- a\n- b\n  1. c\n  2. d\n\ne"),
         ("<table><tr><th>Name<th>Size<tr><td>a<td>100<tr><td>long name<td>2</table>", "Name       Size\na          100\nlong name  2"),
+        ("<table><tr><td><p>One<p>Two<ul><li>a<li>b</ul><td>side</table>", "One\n\nTwo\n\n- a\n- b\n\nside"),
+        ("<table><tr><td>1<td>x<tr><td><pre>if a:\n    b\n\n\nc</pre><tr><td>22<td>y</table>", "1   x\n\nif a:\n    b\n\n\nc\n\n22  y"),
+        ("<table><tr><td><table><tr><td>a<td>1<tr><td>long<td>2</table></table>", "a     1\nlong  2"),
         ("a<script>if (1 < 2) x()</script><span hidden>b</span><i style='display: none'>c</i>d", "ad"),
         ("<div>a</div><div>b<br>c</div>", "a\nb\nc"),
         ("<pre>x\n  y</pre>z", "x\n  y\n\nz"),
