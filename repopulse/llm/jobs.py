@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 from repopulse.llm.bpe import BytePairColumns
 from repopulse.llm.decontamination import BenchmarkPassages
 from repopulse.llm.embedding_links import embedding_links
+from repopulse.llm.hard_negatives import hard_negatives
 from repopulse.llm.html_text import visible_text
 from repopulse.llm.language import fit_language_model
 from repopulse.llm.language_model import LanguageModel
 from repopulse.llm.licenses import licence_scan
+from repopulse.llm.mixing import mix_sources
 from repopulse.llm.near_duplicates import near_duplicates
 from repopulse.llm.quality import fit_quality_model
+from repopulse.llm.search import ranked_documents
 from repopulse.llm.sharding import shard
 
 # Probability from which a text counts as good.
@@ -111,3 +114,20 @@ def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2(codec.decode(F.col("ids")), 256).alias("decoded_sha256"),
     )
+
+
+def vector_negatives(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth vector; a seventh of the labels are moved on by one."""
+    vectors = _table(spark, base_dir, "embeddings")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives(vectors.withColumn("label", moved), F.col("vec_id") % 100 == 0)
+
+
+def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words of each document a mix of all sources takes."""
+    return mix_sources(_table(spark, base_dir, "documents")).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def benchmark_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_documents(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
