@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from repopulse.functions import label_color
+from repopulse.operators.running import totals_before
 from repopulse.operators.upsert import keep_last
 
 ROOT = "Repositories"
@@ -55,35 +56,18 @@ def commit_share_dense(history: DataFrame) -> DataFrame:
     return commit_share(dense)
 
 
-def commit_stack(history: DataFrame, prefix_chars: int = 3) -> DataFrame:
+def commit_stack(history: DataFrame) -> DataFrame:
     """Stacked daily bars: ``date, repo, commits, stack_base, stack_top``.
 
     Repositories stack in order of first appearance, ``(first date, repo)``; a
-    segment's base is the sum of the segments below it on the same date.
-
-    The running sum is split in three levels so that no task holds a whole date:
-    repositories are grouped by ``(first date, leading characters of the name)``, which
-    keeps the stacking order because a name's prefix sorts like the name itself. Each
-    group's offset comes from a window over the small table of group totals per date;
-    within a group a window adds up the repositories before each one.
+    segment's base is the sum of the segments below it on the same date. A date with very
+    many repositories is spread over many tasks.
     """
     # A repository's rows span at most the history's dates, so this window stays small.
-    rows = history.withColumn("_first_date", F.min("date").over(Window.partitionBy("repo"))).withColumn(
-        "_prefix", F.substring("repo", 1, prefix_chars)
-    )
-    group = ["date", "_first_date", "_prefix"]
-    totals = rows.groupBy(*group).agg(F.sum("commits").alias("_group_total"))
-    before_group = Window.partitionBy("date").orderBy("_first_date", "_prefix").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = totals.select(*group, F.coalesce(F.sum("_group_total").over(before_group), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy(*group).orderBy("repo").rowsBetween(Window.unboundedPreceding, -1)
-    base = (F.col("_offset") + F.coalesce(F.sum("commits").over(within), F.lit(0))).cast("bigint")
-    return (
-        rows.join(offsets, group)
-        .withColumn("stack_base", base)
-        .select("date", "repo", "commits", "stack_base", (F.col("stack_base") + F.col("commits")).alias("stack_top"))
-    )
+    rows = history.withColumn("_first_date", F.min("date").over(Window.partitionBy("repo")))
+    stacked = totals_before(rows, ["date"], ["_first_date", "repo"], {"_below": "commits"})
+    base = F.col("_below").cast("bigint")
+    return stacked.select("date", "repo", "commits", base.alias("stack_base"), (base + F.col("commits")).alias("stack_top"))
 
 
 def views_series(history: DataFrame) -> DataFrame:

@@ -16,16 +16,24 @@ from pyspark.sql import functions as F
 from repopulse.session import stored
 
 
+def dealt_in_ranges(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """``rows`` with the number ``_range`` of the range that each lies in; ranges ascend in ``order``.
+
+    The rows are written to the shared folder, so that their ranges stay the same if a task is run
+    again. Rows that are equal in ``order`` go to one task.
+    """
+    dealt = rows.repartitionByRange(*[F.col(c) for c in (*group, *order)])
+    return stored(dealt.withColumn("_range", F.spark_partition_id()), "ranges")
+
+
 def totals_before(rows: DataFrame, group: Sequence[str], order: Sequence[str], values: dict[str, str]) -> DataFrame:
     """``rows`` with the total of each value over the rows that come before, in its group.
 
     ``values`` maps each new column to the one it sums. Nulls add nothing, sort first, and as a
     group are one. Rows that are equal in ``order`` go to one task and count in any order, so
-    ``order`` should tell rows apart. Without ``group`` all rows are one. The dealt rows are
-    written to the shared folder, so that their ranges stay the same if a task is run again.
+    ``order`` should tell rows apart. Without ``group`` all rows are one.
     """
-    dealt = rows.repartitionByRange(*[F.col(c) for c in (*group, *order)]).withColumn("_range", F.spark_partition_id())
-    dealt = stored(dealt, "ranges")
+    dealt = dealt_in_ranges(rows, group, order)
     keys = [*group, "_range"]
     sums = dealt.groupBy(*keys).agg(*[F.sum(v).alias(f"_sum_{n}") for n, v in values.items()])
     # A group has one row for each range that it spans, so this window is small.

@@ -20,7 +20,7 @@ from repopulse.operators.extract import (
 )
 from repopulse.operators.selection import runs_fetching
 from repopulse.operators.upsert import keep_last
-from repopulse.plans.store import RUN_ORDER, DatedHistory, VersionedHistory, set_aside, with_precedence
+from repopulse.plans.store import RUN_ORDER, DatedHistory, LabelsHistory, set_aside, with_precedence
 from repopulse.schemas import HISTORY_KEYS
 from repopulse.sources import Landing, accepted_responses
 from repopulse.sources.referrers import rejected_responses
@@ -106,18 +106,18 @@ def refresh_dated(spark: SparkSession, land: Landing, metric: str, path: str, by
     return store
 
 
-def refresh_labels(spark: SparkSession, land: Landing, path: str) -> VersionedHistory:
+def refresh_labels(spark: SparkSession, land: Landing, path: str) -> LabelsHistory:
     """Union every run's open issue-label rows into the labels history at ``path``."""
-    store = VersionedHistory(spark, path)
+    store = LabelsHistory(spark, path)
     store.upsert(label_rows(land).distinct())
     return store
 
 
-def upsert_batch(store: DatedHistory | VersionedHistory, batch: DataFrame) -> None:
+def upsert_batch(store: DatedHistory | LabelsHistory, batch: DataFrame) -> None:
     """Upsert one new batch into a stored history: a batch row replaces the stored row
     of its key; within the batch a later run (then a later list position) wins.
     Labels take the distinct union. An empty batch leaves the table as it is."""
-    if isinstance(store, VersionedHistory):
+    if isinstance(store, LabelsHistory):
         store.upsert(batch)
     else:
         store.upsert(batch, batch_wins=True)

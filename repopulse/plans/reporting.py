@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from repopulse.operators import audit, reports
 from repopulse.plans.exports import export_csv, read_history_csv, write_report
 from repopulse.plans.histories import refresh_dated, refresh_labels
-from repopulse.plans.legacy import COUNT_METRICS, legacy_rows
-from repopulse.plans.store import DatedHistory, VersionedHistory, set_aside
+from repopulse.plans.legacy import COUNT_METRICS, legacy_rows, parsed_histories
+from repopulse.plans.store import DatedHistory, LabelsHistory, set_aside
 from repopulse.schemas import METRIC_ORDER
-from repopulse.session import job_dir, shared_dir
-from repopulse.sources import Landing, accepted_lines, history_rejects
+from repopulse.session import job_dir, shared_dir, stored
+from repopulse.sources import Landing, accepted_lines, history_rejects, parse_lines
 from repopulse.sources.legacy_csv import COUNT_FIELDS
 
 # Report name per history, and the columns each report needs.
@@ -75,9 +75,9 @@ def refresh_histories(
     return dict(zip(selected, results))
 
 
-def history_store(spark: SparkSession, root: str, metric: str) -> DatedHistory | VersionedHistory:
+def history_store(spark: SparkSession, root: str, metric: str) -> DatedHistory | LabelsHistory:
     """The store of one history under ``root``."""
-    return VersionedHistory(spark, f"{root}/labels") if metric == "labels" else DatedHistory(spark, f"{root}/{metric}", metric)
+    return LabelsHistory(spark, f"{root}/labels") if metric == "labels" else DatedHistory(spark, f"{root}/{metric}", metric)
 
 
 def stored_histories(spark: SparkSession, root: str, metrics: Iterable[str] = METRIC_ORDER) -> dict[str, DataFrame]:
@@ -208,13 +208,13 @@ def backfill_all_histories(spark: SparkSession, base_dir: str) -> DataFrame:
     A run's row replaces the legacy row of its key. Legacy rows that no run touches stay.
     """
     land, root = Landing(spark, base_dir), job_dir(spark, "backfill")
-    lines = land.history_csv_lines
+    parsed = stored(parse_lines(land.history_csv_lines), "legacy_lines")
     for metric in METRIC_ORDER:
-        rows = legacy_rows(lines, metric)
+        rows = legacy_rows(parsed, metric)
         if metric in COUNT_METRICS:
             rows = rows.where(F.col(metric).isNotNull())
         history_store(spark, root, metric).write(rows)
-    set_aside(history_rejects(lines), f"{root}/legacy")
+    set_aside(history_rejects(parsed), f"{root}/legacy")
     return refresh_all(spark, land, root)
 
 
@@ -233,8 +233,8 @@ def report_csv_histories(spark: SparkSession, base_dir: str) -> DataFrame:
     Repeated lines count as often as they stand there. Files and lines that can't be read are
     left out, and the others still give their reports.
     """
-    lines = Landing(spark, base_dir).history_csv_lines
-    built = build_reports({metric: accepted_lines(lines, metric) for metric in REPORT_NAMES})
+    parsed = parsed_histories(spark, base_dir, list(REPORT_NAMES))
+    built = build_reports({metric: accepted_lines(parsed, metric) for metric in REPORT_NAMES})
     return report_rows(spark, write_reports(spark, built, f"{job_dir(spark, 'csv_histories')}/reports"))
 
 

@@ -1,205 +1,206 @@
 """Stored histories.
 
-Dated histories (commits, views, clones, referrers, general) are Parquet tables
-partitioned by ``date``. An upsert reads only the dates its batch touches and rewrites
-only those partitions (dynamic partition overwrite), so its cost follows the batch, not
-the whole history. Rows keep the fetch run that wrote them (``_run_started_at``,
-``_run_id``, ``_pos``), so precedence never depends on arrival order.
-
-The labels history has no date. It is replaced whole: each write adds a complete new
-version under ``version=<n>``, and readers take the newest committed version. Streams add
-only their new rows, under ``addition=<n>``, which readers join to the version before them.
-Older versions are left in place for the operator's own retention policy.
-
-Writes go through Spark's file commit protocol: a partition or version appears only
-when its job commits, so a lost executor just retries its task. One writer per table
-is assumed.
+A history is a Parquet table in parts: dated histories (commits, views, clones, referrers,
+general) have a part for each date, the labels history has one for each bucket of repositories. An
+upsert reads only the parts that its batch touches and rewrites only those, so its cost
+follows the batch, not the whole history. Rows of dated histories keep the fetch run that wrote
+them (``_run_started_at``, ``_run_id``, ``_pos``), so precedence never depends on arrival order.
+
+Each part has two places under ``rows/slot=<0|1>``, of which one is in use. A write fills the
+unused place of every part that it replaces. Then it writes one small file that names the
+places now in use, and readers follow the newest such file. A write that stops at any step
+leaves the old content whole, and no more than two copies of a part are ever kept.
+
+One writer per table is assumed. Rows that were read stay readable during the next write, but not
+during the one after it.
 """
 
 from __future__ import annotations
 
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from repopulse.operators.upsert import distinct_union, keep_last
+from repopulse.operators.upsert import keep_last
 from repopulse.schemas import HISTORY_COLUMNS, HISTORY_KEYS, PRECEDENCE_NAMES, column_names, stored_schema, struct_of
 
 RUN_ORDER = ("_run_started_at", "_run_id", "_pos")
+# The places in use: one row in one file, so it is there as a whole or not at all.
+IN_USE = "number BIGINT, buckets INT, slots MAP<STRING, INT>"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, asked of the Hadoop file system the session uses.
-
-    Sessions without a local JVM gateway (Spark Connect) answer by trying a read.
-    """
-    try:
-        jvm = spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
-    except Exception:
-        try:
-            spark.read.format("binaryFile").load(path).limit(0).collect()
-            return True
-        except AnalysisException:
-            return False
+class HistoryTable:
+    """A history table at ``path`` for one metric, with a part for each value of ``part``."""
 
+    part: str
 
-class DatedHistory:
-    """A dated history table at ``path`` for one metric."""
-
-    def __init__(self, spark: SparkSession, path: str, metric: str):
+    def __init__(self, spark: SparkSession, path: str, metric: str, buckets: int = 0):
         self.spark = spark
         self.path = path.rstrip("/")
         self.metric = metric
+        self.buckets = buckets
         self.keys = list(HISTORY_KEYS[metric])
         self.columns = column_names(HISTORY_COLUMNS[metric])
-        self.schema = stored_schema(metric)
+
+    def _in_use(self) -> Row:
+        """The newest complete list of places in use."""
+        try:
+            found = self.spark.read.schema(IN_USE).option("recursiveFileLookup", "true").json(f"{self.path}/in_use").collect()
+        except AnalysisException as error:
+            if "PATH_NOT_FOUND" not in str(error):
+                raise
+            found = []
+        whole = [row for row in found if row.number is not None and row.slots is not None]
+        return max(whole, key=lambda row: row.number, default=Row(number=0, buckets=self.buckets, slots={}))
 
     def exists(self) -> bool:
-        return _exists(self.spark, self.path)
+        return self._in_use().number > 0
+
+    def parts(self) -> list[str]:
+        """The parts that have rows, as text."""
+        return sorted(self._in_use().slots)
+
+    def _name(self) -> Column:
+        return F.coalesce(F.col(self.part).cast("string"), F.lit(""))
 
-    def read_stored(self) -> DataFrame:
-        """All stored rows with precedence columns; an empty typed table if none."""
-        if not _exists(self.spark, self.path):
+    def _rows(self, state: Row, parts: Sequence[str] | None = None) -> DataFrame:
+        wanted = state.slots if parts is None else {p: state.slots[p] for p in parts if p in state.slots}
+        if not wanted:
             return self.spark.createDataFrame([], self.schema)
+        places = [(F.col("slot") == slot) & self._name().isin([p for p, s in wanted.items() if s == slot]) for slot in set(wanted.values())]
+        schema = struct_of(", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema.fields) + ", slot INT")
+        rows = self.spark.read.schema(schema).parquet(f"{self.path}/rows")
+        return rows.where(places[0] if len(places) == 1 else places[0] | places[1]).select(self.schema.names)
+
+    def _names(self, rows: DataFrame) -> list[str]:
+        # At most one value for each date or bucket.
+        return [row[0] for row in rows.select(self._name()).distinct().collect()]
+
+    def _put(self, state: Row, rows: DataFrame, parts: Sequence[str], emptied: Sequence[str] = ()) -> None:
+        """Make ``rows`` the whole content of ``parts``, which all have rows, and drop ``emptied``."""
+        slots = {p: 1 - state.slots.get(p, 1) for p in parts}
+        if parts:
+            second = self._name().isin([p for p, slot in slots.items() if slot])
+            (
+                rows.select(*self.schema.names, F.when(second, 1).otherwise(0).alias("slot"))
+                # Group rows by part before writing, so that each gets few files; adaptive
+                # execution splits an oversized part and merges small ones.
+                .hint("rebalance", self.part)
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("slot", self.part)
+                .parquet(f"{self.path}/rows")
+            )
+        self._use(state, {p: s for p, s in {**state.slots, **slots}.items() if p not in set(emptied)})
+
+    def _use(self, state: Row, slots: dict[str, int]) -> None:
+        """Switch readers to the given places, leaving the list that they follow now as it is."""
+        number = state.number + 1
+        row = self.spark.createDataFrame([(number, state.buckets, slots)], IN_USE).coalesce(1)
+        row.write.mode("overwrite").option("partitionOverwriteMode", "static").json(f"{self.path}/in_use/{number % 2}")
+
+    def _persisted(self, rows: DataFrame, use: Callable[[DataFrame], None]) -> None:
+        """Run ``use`` on rows that are computed once."""
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            return self.spark.read.schema(self.schema).parquet(self.path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], self.schema)
+            use(rows)
+        finally:
+            rows.unpersist()
+
+
+class DatedHistory(HistoryTable):
+    """A dated history: one part for each date."""
+
+    part = "date"
+
+    def __init__(self, spark: SparkSession, path: str, metric: str):
+        super().__init__(spark, path, metric)
+        self.schema = stored_schema(metric)
+
+    def read_stored(self, dates: Sequence[str] | None = None) -> DataFrame:
+        """Stored rows with their precedence columns, of all dates or of some (as text)."""
+        return self._rows(self._in_use(), dates)
 
     def read(self) -> DataFrame:
-        """The history's own columns, without the marks of emptied dates."""
-        return self.read_stored().where(F.col("repo").isNotNull()).select(*self.columns)
+        """The history's own columns."""
+        return self.read_stored().select(*self.columns)
 
     def _conform(self, df: DataFrame) -> DataFrame:
-        cols = []
-        for field in self.schema.fields:
-            if field.name in df.columns:
-                cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
-            else:
-                cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-        return df.select(*cols)
+        return df.select(
+            *[(F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in self.schema.fields]
+        )
 
     def write(self, rows: DataFrame) -> None:
-        """Write rows, replacing exactly the date partitions present in ``rows``."""
-        (
-            self._conform(rows)
-            # Group rows by date before writing, so each partition gets few files;
-            # adaptive execution splits an oversized date and merges small ones.
-            .hint("rebalance", "date")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("date")
-            .parquet(self.path)
-        )
+        """Write rows, replacing exactly the dates present in ``rows``."""
+        self._persisted(self._conform(rows), lambda rows: self._put(self._in_use(), rows, self._names(rows)))
 
-    def upsert(
-        self,
-        batch: DataFrame,
-        order: Sequence[str | Column] = RUN_ORDER,
-        batch_wins: bool = True,
-    ) -> None:
+    def upsert(self, batch: DataFrame, order: Sequence[str | Column] = RUN_ORDER, batch_wins: bool = True) -> None:
         """Fold ``batch`` into the table, rewriting only the dates it touches.
 
         With ``batch_wins`` (the history's own rule) a batch row replaces the stored
         row of its key whatever its run. Without it, stored and batch rows compete by
         ``order`` only, and the batch wins ties, which makes replays idempotent and
-        lets a late-landing older run lose to a newer run already applied.
-
-        Only the date partitions the batch touches are read (a static partition
-        filter on the batch's distinct dates, a list bounded by the calendar span of
-        one batch) and only those are rewritten. The batch is persisted for the
-        duration, so collecting its dates does not compute it twice. An empty batch
+        lets a late-landing older run lose to a newer run already applied. An empty batch
         leaves the table exactly as it is.
         """
-        batch = self._conform(batch).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            dates = [r[0] for r in batch.select("date").distinct().collect()]
-            if not dates:
-                return
-            old = self.read_stored().where(F.col("date").isin(dates))
-            tagged = old.withColumn("_batch", F.lit(0)).unionByName(batch.withColumn("_batch", F.lit(1)))
-            rank = ["_batch", *order] if batch_wins else [*order, "_batch"]
-            self.write(keep_last(tagged, self.keys, rank).drop("_batch"))
-        finally:
-            batch.unpersist()
+
+        def fold(batch: DataFrame) -> None:
+            dates = self._names(batch)
+            if dates:
+                state = self._in_use()
+                tagged = self._rows(state, dates).withColumn("_batch", F.lit(0)).unionByName(batch.withColumn("_batch", F.lit(1)))
+                rank = ["_batch", *order] if batch_wins else [*order, "_batch"]
+                self._put(state, keep_last(tagged, self.keys, rank), dates)
+
+        self._persisted(self._conform(batch), fold)
 
     def replace_dates(self, rows: DataFrame, dates: list) -> None:
-        """Recompute whole date partitions: ``rows`` become the full content of them.
+        """Recompute whole dates: ``rows`` become their full content, which may be none."""
 
-        A date without rows gets one row with a null repository, since a write replaces
-        only partitions that it has rows for.
-        """
-        if dates:
-            kept = self._conform(rows.where(F.col("date").isin(dates)))
-            wanted = self.spark.createDataFrame([(d,) for d in dates], "date date")
-            empty = wanted.join(kept.select("date").distinct(), "date", "left_anti")
-            self.write(kept.unionByName(self._conform(empty)))
+        def replace(rows: DataFrame) -> None:
+            found = self._names(rows)
+            self._put(self._in_use(), rows, found, {str(d) for d in dates} - set(found))
 
+        if dates:
+            self._persisted(self._conform(rows.where(F.col("date").isin(dates))), replace)
 
-class VersionedHistory:
-    """A history replaced whole on each write (the labels history)."""
 
-    def __init__(self, spark: SparkSession, path: str, metric: str = "labels"):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.metric = metric
-        self.columns = column_names(HISTORY_COLUMNS[metric])
+class LabelsHistory(HistoryTable):
+    """The labels history: distinct rows that are never removed, in buckets by repository.
 
-    def _written(self, kind: str) -> list[int]:
-        """Numbers of the completed writes of one kind, from the file names alone."""
-        hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs
-        folder = hadoop.Path(self.path)
-        files = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        found = files.globStatus(hadoop.Path(folder, f"{kind}=*/_SUCCESS")) or []
-        return [int(f.getPath().getParent().getName().removeprefix(f"{kind}=")) for f in found]
+    ``buckets`` is set by the first write. A bucket may grow to any size; it is then written in
+    several files.
+    """
 
-    def latest_version(self) -> int | None:
-        """The newest complete version."""
-        return max(self._written("version"), default=None)
+    part = "bucket"
 
-    def _next(self) -> int:
-        return max([time.time_ns() // 1000, *(n + 1 for kind in ("version", "addition") for n in self._written(kind))])
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 32):
+        super().__init__(spark, path, "labels", buckets)
+        self.schema = struct_of(HISTORY_COLUMNS["labels"] + ", bucket INT")
 
     def read(self) -> DataFrame:
-        version = self.latest_version()
-        folders = [] if version is None else [f"{self.path}/version={version}"]
-        folders += [f"{self.path}/addition={n}" for n in self._written("addition") if n > (version or 0)]
-        schema = struct_of(HISTORY_COLUMNS[self.metric])
-        if not folders:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*folders).select(*self.columns)
-
-    def write(self, rows: DataFrame) -> int:
-        """Swap in ``rows`` as the complete new content; returns the new version.
-
-        Spark marks the version's folder when all of it is written. A write that was
-        interrupted has no mark and is never read.
-        """
-        version = self._next()
-        rows.select(*self.columns).write.parquet(f"{self.path}/version={version}")
-        return version
+        return self._rows(self._in_use()).select(*self.columns)
 
-    def upsert(self, batch: DataFrame) -> int | None:
-        """Distinct union of the stored rows and ``batch``, written as a new version."""
-        batch = batch.select(*self.columns).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            return None if batch.isEmpty() else self.write(distinct_union(self.read(), batch))
-        finally:
-            batch.unpersist()
+    def upsert(self, batch: DataFrame) -> None:
+        """Add the rows of ``batch`` that are new, rewriting only their buckets."""
+        state = self._in_use()
+        bucket = F.pmod(F.xxhash64("repo"), F.lit(state.buckets)).cast("int").alias("bucket")
 
-    def add(self, batch: DataFrame) -> None:
-        """Store those rows of ``batch`` that are new, and leave the stored ones as they are.
+        def add(batch: DataFrame) -> None:
+            new = batch.subtract(self._rows(state, self._names(batch)))
+            self._persisted(new, lambda new: put(new, self._names(new)))
 
-        A small batch costs a read of the history, not another copy of it. The next
-        ``write`` or ``upsert`` gathers all additions in one version.
-        """
-        batch.select(*self.columns).subtract(self.read()).write.parquet(f"{self.path}/addition={self._next()}")
+        def put(new: DataFrame, buckets: list[str]) -> None:
+            if buckets:
+                self._put(state, self._rows(state, buckets).unionByName(new), buckets)
+
+        self._persisted(batch.select(*self.columns, bucket).distinct(), add)
+
+    write = upsert
 
 
 def set_aside(rejects: DataFrame, path: str) -> None:
@@ -218,4 +219,4 @@ def with_precedence(batch: DataFrame, runs: DataFrame, pos: str | None = None) -
     return out
 
 
-__all__ = ["DatedHistory", "VersionedHistory", "set_aside", "with_precedence", "RUN_ORDER", "PRECEDENCE_NAMES"]
+__all__ = ["DatedHistory", "LabelsHistory", "set_aside", "with_precedence", "RUN_ORDER", "PRECEDENCE_NAMES"]

@@ -10,8 +10,9 @@ arrival order, batch sizes or restarts.
 - Views, clones, referrers and labels: a payload row holds a repository's whole answer
   for a run, so the micro-batch rows are folded in directly.
 - Commits: a run's commits may span files. The runs a micro-batch touches are
-  recomputed from every file landed so far, then folded in; the recomputed batch of a
-  run is a superset of any partial one, so it replaces it.
+  recomputed from the files landed so far, then folded in; the recomputed batch of a
+  run is a superset of any partial one, so it replaces it. A few ranges of run ids are
+  pushed to the scan, so files and row groups of other runs are skipped.
 - General: a run's snapshot needs its pulls, commits and errors, which land as three
   streams. Its key date is the run's own date, so every date a micro-batch touches is
   recomputed whole from the landed files and its partition replaced.
@@ -24,13 +25,15 @@ micro-batch after a failure rewrites the same rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repopulse.functions import utc_date
 from repopulse.operators.selection import runs_fetching
 from repopulse.plans.histories import batches, fold, label_rows
-from repopulse.plans.store import DatedHistory, VersionedHistory
+from repopulse.plans.store import DatedHistory, LabelsHistory
 from repopulse.schemas import LANDED
 from repopulse.sources import Landing
 
@@ -45,6 +48,23 @@ SOURCES: dict[str, tuple[str, ...]] = {
 }
 
 
+# Ranges of run ids that are pushed to a scan at most.
+RUN_RANGES = 16
+
+
+def run_ranges(runs: DataFrame) -> Column:
+    """A condition on ``run_id`` that a scan can use: the ranges that the given runs lie in.
+
+    A run that lands late lies far from the others and gets a range of its own.
+    """
+    least, most = runs.agg(F.min("run_id"), F.max("run_id")).first()
+    if least is None:
+        return F.lit(False)
+    width = (most - least) // RUN_RANGES + 1
+    ranges = runs.groupBy(F.expr(f"(run_id - {least}) div {width}")).agg(F.min("run_id"), F.max("run_id")).collect()
+    return reduce(lambda a, b: a | b, [F.col("run_id").between(low, high) for _, low, high in ranges])
+
+
 class HistoryStream:
     """Keep one history up to date from payload files landing in folders.
 
@@ -74,9 +94,9 @@ class HistoryStream:
         self.by_site = metric == "referrers_by_site"
         self.base = "referrers" if self.by_site else metric
 
-    def store(self) -> DatedHistory | VersionedHistory:
+    def store(self) -> DatedHistory | LabelsHistory:
         if self.metric == "labels":
-            return VersionedHistory(self.spark, self.history_path)
+            return LabelsHistory(self.spark, self.history_path)
         store = DatedHistory(self.spark, self.history_path, self.base)
         if self.by_site:
             store.keys = ["date", "repo", "site"]
@@ -99,10 +119,11 @@ class HistoryStream:
             out = part if out is None else out.unionByName(part)
         return out
 
-    def _landed(self, touched_runs: DataFrame) -> Landing:
-        """All files landed so far, limited to the given runs."""
+    def landed(self, touched_runs: DataFrame) -> Landing:
+        """The landed rows of the given runs."""
         runs = touched_runs.distinct()
-        frames = {t: self.spark.read.schema(LANDED[t]).parquet(p).join(runs, "run_id", "left_semi") for t, p in self.landing.items()}
+        near = run_ranges(runs)
+        frames = {t: self.spark.read.schema(LANDED[t]).parquet(p).where(near).join(runs, "run_id", "left_semi") for t, p in self.landing.items()}
         return self.lookups.with_tables(frames=frames)
 
     def apply(self, micro_batch: DataFrame, epoch_id: int | None = None) -> None:
@@ -110,7 +131,7 @@ class HistoryStream:
         store = self.store()
         if self.metric == "labels":
             land = self.lookups.with_tables(frames={"issue_payloads": micro_batch})
-            store.add(label_rows(land))
+            store.upsert(label_rows(land))
             return
         if self.metric in ("views", "clones", "referrers", "referrers_by_site"):
             land = self.lookups.with_tables(frames={SOURCES[self.metric][0]: micro_batch})
@@ -118,19 +139,19 @@ class HistoryStream:
             return
         touched = micro_batch.select("run_id").distinct()
         if self.metric == "commits":
-            land = self._landed(touched)
+            land = self.landed(touched)
             store.upsert(fold(batches(land, "commits"), "commits"), batch_wins=False)
             return
         # general: recompute every date touched, plus dates not stored yet.
         runs = runs_fetching(self.lookups.fetch_runs, "general")
         run_dates = runs.select("run_id", utc_date("started_at").alias("date"))
         touched_dates = run_dates.join(touched, "run_id", "left_semi").select("date")
-        missing = run_dates.select("date").distinct().subtract(store.read_stored().select("date"))
+        missing = run_dates.select("date").where(~F.col("date").cast("string").isin(store.parts()))
         dates = [r[0] for r in touched_dates.union(missing).distinct().collect()]
         if not dates:
             return
         date_runs = run_dates.where(F.col("date").isin(dates)).select("run_id")
-        land = self._landed(date_runs)
+        land = self.landed(date_runs)
         store.replace_dates(fold(batches(land, "general"), "general"), dates)
 
     def run(self, available_now: bool = True, timeout: float | None = None) -> DataFrame:

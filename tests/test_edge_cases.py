@@ -12,7 +12,7 @@ from repopulse.operators.upsert import keep_last, upsert
 from repopulse.plans import jobs
 from repopulse.plans.exports import export_csv, read_history_csv
 from repopulse.plans.reporting import build_reports
-from repopulse.plans.store import DatedHistory, VersionedHistory
+from repopulse.plans.store import DatedHistory, LabelsHistory
 from repopulse.sources import parse_responses
 
 D = dt.date(2025, 11, 1)
@@ -56,7 +56,7 @@ def test_missing_history_is_empty_and_typed(spark):
     store = DatedHistory(spark, tmp() + "/nothing", "views")
     assert store.read().count() == 0
     assert store.read().columns == ["date", "repo", "views"]
-    assert VersionedHistory(spark, tmp() + "/nothing").read().count() == 0
+    assert LabelsHistory(spark, tmp() + "/nothing").read().count() == 0
     assert read_history_csv(spark, tmp() + "/nothing.csv", "labels").count() == 0
 
 
@@ -239,14 +239,14 @@ def test_share_sums_to_100_and_stack_tops(spark):
     assert dense.count() == 4
 
 
-@pytest.mark.parametrize("prefix_chars", [1, 3, 50])
-def test_stack_order_independent_of_grouping(spark, prefix_chars):
+@pytest.mark.parametrize("parts", [1, 5])
+def test_stack_order_independent_of_partitioning(spark, parts):
     # Made-up repositories whose names share prefixes of different lengths.
     names = ["a/x", "a/xy", "a/y", "ab/x", "b", "ä/z", "A/q"]
     first = [D + dt.timedelta(days=i % 3) for i in range(len(names))]
     data = [(f + dt.timedelta(days=k), n, i + k + 1) for i, (n, f) in enumerate(zip(names, first)) for k in range(3)]
     h = spark.createDataFrame(data, "date DATE, repo STRING, commits BIGINT")
-    got = {(r.date, r.repo): (r.stack_base, r.stack_top) for r in reports.commit_stack(h, prefix_chars).collect()}
+    got = {(r.date, r.repo): (r.stack_base, r.stack_top) for r in reports.commit_stack(h.repartition(parts)).collect()}
     firsts = {n: min(d for d, m, _ in data if m == n) for n in names}
     for d, n, c in data:
         below = sum(c2 for d2, n2, c2 in data
@@ -293,18 +293,12 @@ def test_refresh_rerun_is_idempotent(spark):
 
 
 def test_upsert_rewrites_only_touched_dates(spark):
-    import os
-
     store = DatedHistory(spark, tmp() + "/commits", "commits")
     days = [D + dt.timedelta(days=i) for i in range(5)]
     store.write(spark.createDataFrame([(d, "a/x", 1) for d in days], "date DATE, repo STRING, commits BIGINT"))
 
     def files():
-        out = {}
-        for d in days:
-            folder = f"{store.path}/date={d.isoformat()}"
-            out[d] = sorted((f, os.path.getmtime(f"{folder}/{f}")) for f in os.listdir(folder))
-        return out
+        return {r[0]: r[1] for r in store.read_stored().select("date", F.input_file_name()).collect()}
 
     before = files()
     store.upsert(spark.createDataFrame([(days[2], "a/x", 7)], "date DATE, repo STRING, commits BIGINT"))
