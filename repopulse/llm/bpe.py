@@ -17,7 +17,8 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import chain
 
 import ahocorasick
@@ -38,8 +39,23 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
-class BytePairCodec:
-    """Encodes and decodes with one vocabulary. ``definition`` is the file's JSON text."""
+class _Words(dict):
+    """Maps each word to its tokens; a word that is new is encoded."""
+
+    def __init__(self, encode: Callable[[str], list[int]]):
+        self.encode = encode
+
+    def __missing__(self, word: str) -> list[int]:
+        if len(self) >= REMEMBERED_WORDS:
+            self.clear()
+        tokens = self.encode(word)
+        if len(word) <= 64:
+            self[word] = tokens
+        return tokens
+
+
+class BytePairEncoder:
+    """Encodes with one vocabulary. ``definition`` is the file's JSON text."""
 
     def __init__(self, definition: str):
         spec = json.loads(definition)
@@ -58,7 +74,7 @@ class BytePairCodec:
             if token not in self._parts:
                 self._parts[token], self._rank[token] = pair, rank
         self._compatible: dict[tuple[int, int], bool] = {}
-        self._known: dict[str, list[int]] = {}
+        self._known = _Words(self._encode_word)
 
         spelled = {self._symbols(text): token for text, token in vocabulary.items()}
         kept = {text: token for text, token in spelled.items() if self._is_stable(token)}
@@ -78,11 +94,6 @@ class BytePairCodec:
         pattern = next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self._words = regex.compile(pattern)
 
-        names = {token: text for text, token in vocabulary.items()} | {token: text for text, token in special.items()}
-        pieces = [names.get(i, "").encode() + b" " for i in range(max(names) + 1)]
-        self._offsets = np.cumsum([0, *map(len, pieces)])
-        self._pieces = np.frombuffer(b"".join(pieces), np.uint8)
-
     def _symbols(self, token: str) -> str:
         """A token as one character for each byte; the last byte of a word is 256 higher."""
         ends = token.endswith("</w>")
@@ -153,16 +164,6 @@ class BytePairCodec:
                 token = self._shorter[last]
         return tokens
 
-    def _word(self, word: str) -> list[int]:
-        tokens = self._known.get(word)
-        if tokens is None:
-            if len(self._known) >= REMEMBERED_WORDS:
-                self._known.clear()
-            tokens = self._encode_word(word)
-            if len(word) <= 64:
-                self._known[word] = tokens
-        return tokens
-
     def encode(self, text: str | None) -> np.ndarray:
         """The token ids of a whole text; none for null."""
         if not text:
@@ -176,9 +177,20 @@ class BytePairCodec:
             elif part:
                 # Capital sigma has one lower-case form here, wherever it stands.
                 part = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-                ids.append(chain.from_iterable(map(self._word, self._words.findall(part))))
+                ids.append(chain.from_iterable(map(self._known.__getitem__, self._words.findall(part))))
         return np.fromiter(chain.from_iterable(ids), np.int32)
 
+
+class BytePairDecoder:
+    """Decodes with one vocabulary, by a table of where each token's written form begins."""
+
+    def __init__(self, definition: str):
+        spec = json.loads(definition)
+        names = {token: text for text, token in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
+        pieces = [names.get(i, "").encode() + b" " for i in range(max(names) + 1)]
+        self._offsets = np.cumsum([0, *map(len, pieces)])
+        self._pieces = np.frombuffer(b"".join(pieces), np.uint8)
+
     def decode(self, ids: np.ndarray) -> bytes:
         """The tokens' written forms with a space between each two, in UTF-8."""
         if not len(ids):
@@ -190,6 +202,17 @@ class BytePairCodec:
         return self._pieces[index[:-1]].tobytes()
 
 
+# A worker process builds these once for a vocabulary, whatever the number of tasks that it runs.
+@lru_cache(maxsize=2)
+def _encoder(definition: str) -> BytePairEncoder:
+    return BytePairEncoder(definition)
+
+
+@lru_cache(maxsize=2)
+def _decoder(definition: str) -> BytePairDecoder:
+    return BytePairDecoder(definition)
+
+
 class BytePairColumns:
     """Column functions that encode texts and decode ids with one vocabulary file.
 
@@ -205,14 +228,14 @@ class BytePairColumns:
             definition = spark.sparkContext.broadcast(file.read())
 
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            codec = BytePairCodec(definition.value)
+            codec = _encoder(definition.value)
             for texts in batches:
                 ids = [codec.encode(text) for text in texts.to_pylist()]
                 offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
                 yield pa.ListArray.from_arrays(offsets, np.concatenate([*ids, np.empty(0, np.int32)]))
 
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            codec = BytePairCodec(definition.value)
+            codec = _decoder(definition.value)
             for rows in batches:
                 yield pa.array([codec.decode(ids.values.to_numpy()) if ids.is_valid else None for ids in rows], pa.binary()).cast(pa.string())
 
