@@ -7,13 +7,13 @@ n-grams, first of four characters, then of three, two and one.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import regex
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from repopulse.session import stored
@@ -26,7 +26,7 @@ EVIDENCE_WORDS = 20
 REMEMBERED_WORDS = 200_000
 # What is added to every count, so that no language rules out a word.
 RARE = 0.1
-_LETTERS = re.compile(r"[^\W\d_]+")
+_LETTERS = regex.compile(r"\p{L}+")
 
 
 @dataclass(frozen=True)
@@ -102,17 +102,18 @@ class _Scorer(dict):
         return self.languages[best], float(odds[best] / odds.sum())
 
 
-def fit_language_model(docs: DataFrame, texts_per_language: int = 500, most_words: int = 200_000, most_grams: int = 200_000) -> LanguageModel:
+def fit_language_model(docs: DataFrame, texts_per_language: int = 500) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of ``docs``; rows without either are left out.
 
-    About ``texts_per_language`` texts of each language are used, chosen by a hash of the
-    text. The model keeps the ``most_words`` most frequent words and ``most_grams`` most
-    frequent n-grams; rarer words are scored by their n-grams.
+    At most ``texts_per_language`` different texts of each language are used, those with the
+    smallest hashes; copies count once. The model keeps all their words and n-grams. If two
+    languages are as likely, a text gets the first by name.
     """
-    labelled = docs.select("text", "lang").where("text is not null and lang is not null")
-    sizes = labelled.groupBy("lang").agg(F.count("*").alias("texts"))
-    share = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003
-    sample = labelled.join(F.broadcast(sizes), "lang").where(share * F.col("texts") < texts_per_language)
+    labelled = docs.select("text", "lang", F.xxhash64("text").alias("hash")).where("text is not null and lang is not null")
+    first = Window.partitionBy("lang").orderBy("hash")
+    chosen = labelled.select("lang", "hash").withColumn("place", F.dense_rank().over(first)).where(F.col("place") <= texts_per_language)
+    chosen = stored(chosen.select("lang", "hash").distinct(), "language-sample")
+    sample = labelled.join(F.broadcast(chosen), ["lang", "hash"]).groupBy("lang", "hash").agg(F.min("text").alias("text"))
     split = F.split(F.lower("text"), r"[^\p{L}]+")
     words = stored(
         sample.select("lang", F.explode(split).alias("word")).where("word != ''").groupBy("lang", "word").agg(F.count("*").alias("n")),
@@ -123,15 +124,15 @@ def fit_language_model(docs: DataFrame, texts_per_language: int = 500, most_word
     grams = grams.select("lang", "n", "size", F.explode(F.expr("transform(sequence(1, length(word) - size + 1), i -> substring(word, i, size))")).alias("gram"))
     grams = grams.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
-    languages = [r.lang for r in sizes.orderBy("lang").collect()]
+    languages = [r.lang for r in chosen.select("lang").distinct().orderBy("lang").collect()]
 
-    def gathered(counts: DataFrame, key: str, most: int) -> dict[str, list[int]]:
+    def gathered(counts: DataFrame, key: str) -> dict[str, list[int]]:
         by_language = [F.sum(F.when(F.col("lang") == name, F.col("n")).otherwise(0)).alias(f"n{i}") for i, name in enumerate(languages)]
-        kept = counts.groupBy(key).agg(F.sum("n").alias("all"), *by_language).orderBy(F.desc("all"), key).limit(most).toArrow()
+        kept = counts.groupBy(key).agg(*by_language).toArrow()
         columns = [kept[f"n{i}"].to_pylist() for i in range(len(languages))]
         return dict(zip(kept[key].to_pylist(), map(list, zip(*columns, strict=True)), strict=True)) if columns else {}
 
-    known, pieces = gathered(words, "word", most_words), gathered(grams, "gram", most_grams)
+    known, pieces = gathered(words, "word"), gathered(grams, "gram")
     total = {r.lang: r.n for r in words.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
     word_counts = np.array(list(known.values()), float).reshape(len(known), len(languages))
     gram_counts = np.array(list(pieces.values()), float).reshape(len(pieces), len(languages))
