@@ -34,7 +34,6 @@ _SMALL = bytes(b for b in range(256) if 97 <= b <= 122 or b > 127)
 
 BLOCK = 256
 EXCERPT = 256
-DICTIONARY = 64 << 10
 # Characters of a sampled text from which an excerpt of its outline is taken.
 EXCERPT_SOURCE = 2048
 
@@ -144,8 +143,8 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, texts_per_label: int =
     excerpts = sample.where(for_dictionary).select("label", "place", F.substring("text", start, F.lit(EXCERPT_SOURCE)).alias("text"))
     rows = excerpts.orderBy("place", "text").limit(2 * texts_per_label).collect()
     parts = {q: [r.text.encode() for r in rows if r.label == q] for q in (1, 0)}
-    texts = tuple(b"\n".join(t[:EXCERPT] for t in parts[q])[:DICTIONARY] for q in (1, 0))
-    outlines = tuple(b"\n".join(outline(t)[:EXCERPT] for t in parts[q])[:DICTIONARY] for q in (1, 0))
+    texts = tuple(b"\n".join(t[:EXCERPT] for t in parts[q]) for q in (1, 0))
+    outlines = tuple(b"\n".join(outline(t)[:EXCERPT] for t in parts[q]) for q in (1, 0))
     # Texts without any form still need a dictionary to be compared with.
     outlines = tuple(o or b" " for o in outlines)
     differences = QualityModel(texts, outlines).differences(F.col("text"))
