@@ -2,6 +2,10 @@
 
 Each stage takes the documents that the one before has kept and is written as a table, so a
 stage that fails can be run again from its input.
+
+Null and empty texts go in the language stage, if the quality stage hasn't dropped them. Rows that
+share an id are kept or dropped together by the stages that compare documents. Of repeated texts
+with different ids, the one with the lowest id stays.
 """
 
 from __future__ import annotations
@@ -10,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repopulse.llm.bpe import BytePairColumns
-from repopulse.llm.decontamination import BenchmarkPassages
+from repopulse.llm.decontamination import benchmark_passages
 from repopulse.llm.jobs import GOOD
 from repopulse.llm.language import UNDETERMINED, fit_language_model
 from repopulse.llm.near_duplicates import near_duplicates
@@ -40,9 +44,10 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir:
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of a benchmark."""
-    passages = BenchmarkPassages(docs, spark.read.parquet(f"{base_dir}/benchmark.parquet"))
-    return docs.where(passages.find(F.col("text"))["n_hit"] == 0)
+    """Drop documents that hold ten words in a row of a benchmark item; shorter items don't count."""
+    found = benchmark_passages(docs, spark.read.parquet(f"{base_dir}/benchmark.parquet"), shortest=10)
+    dropped = found.where("n_hit > 0").select("doc_id").distinct()
+    return docs.join(stored(dropped, "pipeline-passages"), "doc_id", "left_anti").select(docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

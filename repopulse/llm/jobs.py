@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repopulse.llm.bpe import BytePairColumns
-from repopulse.llm.decontamination import BenchmarkPassages
+from repopulse.llm.decontamination import benchmark_passages
 from repopulse.llm.embedding_links import embedding_links
 from repopulse.llm.hard_negatives import hard_negatives
 from repopulse.llm.html_text import visible_text
@@ -80,17 +80,15 @@ def document_licences(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
     """How much of each document repeats benchmark items, and which ones."""
-    docs = _table(spark, base_dir, "documents")
-    passages = BenchmarkPassages(docs, _table(spark, base_dir, "benchmark"))
-    found = docs.select("doc_id", passages.find(F.col("text")).alias("found"))
-    items = F.array_join(F.array_sort(F.col("found.items").cast("array<string>")), ",")
+    found = benchmark_passages(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
+    items = F.array_join(F.array_sort(F.col("items").cast("array<string>")), ",")
     return found.select(
         "doc_id",
-        "found.n_words",
-        "found.n_hit",
-        F.size("found.items").cast("long").alias("n_items"),
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
         F.sha2(items, 256).alias("items_sha256"),
-        (F.col("found.n_hit") > 0).alias("contaminated"),
+        (F.col("n_hit") > 0).alias("contaminated"),
     )
 
 

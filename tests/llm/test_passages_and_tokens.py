@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from repopulse.llm.bpe import BytePairColumns
-from repopulse.llm.decontamination import BenchmarkPassages
+from repopulse.llm.decontamination import benchmark_passages
 from repopulse.llm.html_text import render
 from repopulse.llm.licenses import licence_scan
 from repopulse.llm.sharding import shard
@@ -28,21 +28,30 @@ def test_passages_match_a_plain_search(spark):
         low = "".join(c.lower() if c.isascii() else c for c in text or "")
         return "".join(c if c.isalnum() or ord(c) > 127 else " " for c in low).split(" ")
 
-    for block_bytes in (1 << 20, 40):
-        find = BenchmarkPassages(docs, benchmark, window=10, block_bytes=block_bytes).find(F.col("text"))
-        for row in docs.select("doc_id", find.alias("found")).collect():
+    for shortest in (1, 5):
+        rows = benchmark_passages(docs, benchmark, window=10, shortest=shortest).collect()
+        assert len(rows) == len(texts)
+        for row in rows:
             have = [w for w in words(texts[row.doc_id]) if w]
             hit, owners = set(), set()
             for item, text in items:
                 wanted = [w for w in words(text) if w]
-                for k in range(max(1, len(wanted) - 9) if wanted and item is not None else 0):
+                for k in range(max(1, len(wanted) - 9) if len(wanted) >= shortest and item is not None else 0):
                     span = wanted[k : k + 10]
                     for at in range(len(have) - len(span) + 1):
                         if have[at : at + len(span)] == span:
                             owners.add(item)
                             hit.update(range(at, at + len(span)))
-            assert (row.found.n_words, row.found.n_hit, row.found["items"]) == (len(have), len(hit), sorted(owners))
-            assert sum(p.end - p.start for p in row.found.passages) == len(hit)
+            assert (row.n_words, row.n_hit, row["items"]) == (len(have), len(hit), sorted(owners))
+            assert {i for p in row.passages for i in range(p.start, p.end)} == hit
+            assert all(a.end < b.start for a, b in zip(row.passages, row.passages[1:]))
+
+
+def test_passages_of_empty_tables(spark):
+    docs = spark.createDataFrame([(1, "a b c")], "doc_id long, text string")
+    items = docs.withColumnRenamed("doc_id", "item_id")
+    assert [(r.n_words, r.n_hit) for r in benchmark_passages(docs, items.where("false")).collect()] == [(3, 0)]
+    assert benchmark_passages(docs.where("false"), items).count() == 0
 
 
 def test_byte_pairs_match_the_tokenizers_library(spark):
