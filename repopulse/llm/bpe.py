@@ -28,7 +28,7 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-# Most words whose tokens a task remembers; beyond it the memory starts anew.
+# Most words whose tokens a worker remembers; beyond it the memory starts anew.
 REMEMBERED_WORDS = 200_000
 
 
@@ -239,8 +239,14 @@ class BytePairColumns:
             for rows in batches:
                 yield pa.array([codec.decode(ids.values.to_numpy()) if ids.is_valid else None for ids in rows], pa.binary()).cast(pa.string())
 
+        def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for texts in batches:
+                ids = next(encode(iter([texts])))
+                yield pa.StructArray.from_arrays([ids, next(decode(iter([ids])))], ["ids", "text"])
+
         self._encode = F.arrow_udf(encode, "array<int>")
         self._decode = F.arrow_udf(decode, "string")
+        self._both = F.arrow_udf(both, "ids array<int>, text string")
 
     def encode(self, text: Column) -> Column:
         """``array<int>`` of token ids; empty for null and for texts without a word."""
@@ -249,3 +255,7 @@ class BytePairColumns:
     def decode(self, ids: Column) -> Column:
         """The decoded text; null for null, empty for no ids."""
         return self._decode(ids)
+
+    def encode_and_decode(self, text: Column) -> Column:
+        """``struct<ids, text>``: both in one pass, for checking or storing what a model will see."""
+        return self._both(text)

@@ -105,12 +105,12 @@ def vector_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     """Checksums of each document's token ids and of the text they decode to."""
     codec = BytePairColumns(spark)
-    encoded = _table(spark, base_dir, "documents").select("doc_id", codec.encode(F.col("text")).alias("ids"))
+    encoded = _table(spark, base_dir, "documents").select("doc_id", codec.encode_and_decode(F.col("text")).alias("both"))
     return encoded.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(codec.decode(F.col("ids")), 256).alias("decoded_sha256"),
+        F.size("both.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("both.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("both.text", 256).alias("decoded_sha256"),
     )
 
 
