@@ -10,6 +10,7 @@ cell, each as a block that keeps its own layout.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
 
@@ -23,10 +24,11 @@ _HIDING_STYLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hi
 
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
-UNSEEN = frozenset("head script style template noscript title iframe noembed noframes object audio video canvas svg datalist".split())
+UNSEEN = frozenset("head script style template noscript title iframe noembed noframes object audio video canvas datalist defs desc metadata".split())
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol dl table figure hr".split())
+# Each text of a drawing stands on a line of its own, as it has a place of its own there.
 BLOCKS = SPACED | frozenset(
-    "address article aside body caption center dd details dialog div dt fieldset figcaption footer form header hgroup html legend li main nav option "
+    "svg text address article aside body caption center dd details dialog div dt fieldset figcaption footer form header hgroup html legend li main nav option "
     "optgroup search section summary tbody td tfoot th thead tr".split()
 )
 # Open elements that a start tag ends, and the elements it doesn't look beyond.
@@ -68,22 +70,28 @@ def parse(html: str) -> Element:
     """The page as a tree of elements and strings."""
     root = Element("html")
     open_elements, at = [root], 0
+    # Where the open elements of each name are, so that deep pages aren't searched for each tag.
+    depths: defaultdict[str, list[int]] = defaultdict(list)
+    # Behind the last ">" there is no tag to look for.
+    last = html.rfind(">") + 1
+
+    def deepest(names) -> int:
+        return max((depths[name][-1] for name in names if depths[name]), default=0)
 
     def end(names: tuple[str, ...], borders) -> None:
-        for depth in range(len(open_elements) - 1, 0, -1):
-            name = open_elements[depth].name
-            if name in names:
-                del open_elements[depth:]
-                return end(names, borders) if len(names) > 1 else None
-            if name in borders:
-                return None
+        depth = deepest(names)
+        while depth and depth >= deepest(borders):
+            for element in open_elements[depth:]:
+                depths[element.name].pop()
+            del open_elements[depth:]
+            depth = deepest(names) if len(names) > 1 else 0
 
     while True:
-        tag = _MARKUP.search(html, at)
-        text = html[at : tag.start() if tag else len(html)]
+        tag = _MARKUP.search(html, at, last) if at < last else None
+        text = html[at : tag.start()] if tag else html[at:].partition("<!--")[0]
         if text:
             open_elements[-1].children.append(unescape(text))
-        if not tag:
+        if not tag or tag[0].startswith("<!--") and not tag[0].endswith("-->"):
             return root
         at = tag.end()
         if not tag[2]:
@@ -102,11 +110,12 @@ def parse(html: str) -> Element:
         element = Element(name, tag[3])
         open_elements[-1].children.append(element)
         if name in RAW:
-            close = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(html, at)
+            close = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(html, at, max(at, last))
             content = html[at : close.start() if close else len(html)]
             element.children.append(unescape(content) if name in ("textarea", "title") else content)
             at = close.end() if close else len(html)
         elif name not in EMPTY:
+            depths[name].append(len(open_elements))
             open_elements.append(element)
 
 
