@@ -128,7 +128,7 @@ def fit_language_model(docs: DataFrame, texts_per_language: int = 500) -> Langua
 
     def gathered(counts: DataFrame, key: str) -> dict[str, list[int]]:
         by_language = [F.sum(F.when(F.col("lang") == name, F.col("n")).otherwise(0)).alias(f"n{i}") for i, name in enumerate(languages)]
-        kept = counts.groupBy(key).agg(*by_language).toArrow()
+        kept = counts.groupBy(key).agg(F.count("*").alias("languages"), *by_language).toArrow()
         columns = [kept[f"n{i}"].to_pylist() for i in range(len(languages))]
         return dict(zip(kept[key].to_pylist(), map(list, zip(*columns, strict=True)), strict=True)) if columns else {}
 

@@ -47,8 +47,24 @@ SENTENCES = {
     "cc-by-sa": "Licensed under CC BY-SA 4.0",
     "cc-by-nc": "Licensed under CC BY-NC 4.0",
     "cc0": "Licensed under CC0 1.0",
+    "zlib-as-is": "This software is provided 'as-is', without any express or implied warranty",
+    "zlib-grant": "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions",
+    "boost-grant": "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license (the \"Software\") to use, reproduce, display, distribute, execute, and transmit the Software, and to prepare derivative works of the Software, and to permit third-parties to whom the Software is furnished to do so, all subject to the following",
+    # Headings of full licence texts.
+    "gpl3-text": "GNU General Public License Version 3, 29 June 2007",
+    "gpl2-text": "GNU General Public License Version 2, June 1991",
+    "lgpl3-text": "GNU Lesser General Public License Version 3, 29 June 2007",
+    "lgpl21-text": "GNU Lesser General Public License Version 2.1, February 1999",
+    "agpl3-text": "GNU Affero General Public License Version 3, 19 November 2007",
+    "apache-text": "Apache License Version 2.0, January 2004",
+    "mpl2-text": "Mozilla Public License Version 2.0",
+    "mpl2-title": "Mozilla Public License, version 2.0",
+    "boost-text": "Boost Software License - Version 1.0 - August 17th, 2003",
 }
 
+# Words of a sentence that others replace by a name of their own, of so many words at most.
+HOLDER, NAME_WORDS = "neither the name of the copyright holder nor", 12
+
 # Licences that an SPDX line may name.
 SPDX = (
     "0BSD AGPL-3.0-only AGPL-3.0-or-later Apache-2.0 BSD-2-Clause BSD-3-Clause BSL-1.0 CC-BY-4.0 CC-BY-NC-4.0 CC-BY-SA-4.0 CC0-1.0 EPL-1.0 EPL-2.0 GPL-2.0-only "
@@ -57,6 +73,22 @@ SPDX = (
 
 # Licences by SPDX name with the sentences that state them, in the order they are tried.
 RULES = [
+    # The full texts end with a sample notice, which isn't another statement.
+    ("GPL-3.0-only", ["gpl3-text", "gpl-free", "gpl3-later"]),
+    ("GPL-2.0-only", ["gpl2-text", "gpl-free", "gpl2-later"]),
+    ("LGPL-2.1-only", ["lgpl21-text", "lgpl-free", "lgpl21-later"]),
+    ("AGPL-3.0-only", ["agpl3-text", "gpl-free", "agpl3-later"]),
+    ("GPL-3.0-only", ["gpl3-text"]),
+    ("GPL-2.0-only", ["gpl2-text"]),
+    ("LGPL-3.0-only", ["lgpl3-text"]),
+    ("LGPL-2.1-only", ["lgpl21-text"]),
+    ("AGPL-3.0-only", ["agpl3-text"]),
+    ("Apache-2.0", ["apache-text"]),
+    ("MPL-2.0", ["mpl2-text"]),
+    ("MPL-2.0", ["mpl2-title"]),
+    ("BSL-1.0", ["boost-text"]),
+    ("BSL-1.0", ["boost-grant"]),
+    ("Zlib", ["zlib-as-is", "zlib-grant"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("GPL-3.0-or-later", ["gpl-free", "gpl3-later"]),
@@ -102,7 +134,9 @@ def _spdx_names() -> dict[str, str]:
 
 def _any_of(sentences: dict[str, str]) -> str:
     # A sentence that begins like a shorter one is tried before it.
-    return "|".join(s.replace(" ", _GAP) for s in sorted(sentences, key=len, reverse=True))
+    parts = "|".join(s.replace(" ", _GAP) for s in sorted(sentences, key=len, reverse=True))
+    before, after = (part.strip().replace(" ", _GAP) for part in HOLDER.split("the copyright holder"))
+    return parts.replace(HOLDER.replace(" ", _GAP), f"{before}{_GAP}(?:[a-z0-9]++{_GAP}){{1,{NAME_WORDS}}}?{after}")
 
 
 def _known(text: Column) -> Column:
@@ -121,6 +155,7 @@ def _known(text: Column) -> Column:
 
     def name(found: Column) -> Column:
         words = F.trim(F.regexp_replace(found, _GAP, " "))
+        words = F.regexp_replace(words, "^neither the name of .*? nor(?= the names of its)", HOLDER)
         return F.coalesce(table[words], table[F.regexp_replace(words, f"^{_OPENING}", "")])
 
     return F.transform(F.regexp_extract_all(plain, F.lit(pattern), F.lit(0)), name)

@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -62,7 +63,9 @@ def test_byte_pairs_match_the_tokenizers_library(spark):
     codec = BytePairColumns(spark, path)
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
     rows = docs.select("doc_id", codec.encode(F.col("text")).alias("ids")).select("*", codec.decode(F.col("ids")).alias("text"))
+    at_once = {r.doc_id: r.both for r in docs.select("doc_id", codec.encode_and_decode(F.col("text")).alias("both")).collect()}
     for row in rows.collect():
+        assert (row.ids, row.text) == tuple(at_once[row.doc_id])
         ids = tokenizer.encode(texts[row.doc_id] or "", add_special_tokens=False).ids
         assert (row.ids, row.text) == (ids, tokenizer.decode(ids, skip_special_tokens=False))
 
@@ -81,6 +84,10 @@ def test_byte_pairs_match_the_tokenizers_library(spark):
         ("<div>a</div><div>b<br>c</div>", "a\nb\nc"),
         ("<pre>x\n  y</pre>z", "x\n  y\n\nz"),
         ("a < b <c", "a < b <c"),
+        ("a<!-- > --> b<!-- c > d", "a b"),
+        ("a<br>b<!-- c", "a\nb"),
+        ("<svg><title>t</title><text>Sales 2024</text><text>x <tspan>y</tspan></text></svg>", "Sales 2024\nx y"),
+        ("<p>a<table><tr><td>b<b><div>c</div></b></table>d", "a\n\nb\nc\n\nd"),
     ],
 )
 def test_page_layout(html, text):
@@ -91,6 +98,18 @@ def test_deeply_nested_page():
     assert render("<div>" * 5000 + "x") == "x"
 
 
+@pytest.mark.parametrize("page", ["<div>", "<p><table><td><b>", "a <b ", "<div><p></i>", "<!-- ", "</script "])
+def test_time_follows_the_length_of_a_page(page):
+    def seconds(n):
+        start = time.process_time()
+        render(page * n)
+        return time.process_time() - start
+
+    seconds(100)
+    # Eight times the length would take 64 times as long if it grew with the square.
+    assert seconds(64_000 // len(page)) < 24 * max(seconds(8_000 // len(page)), 0.005)
+
+
 def test_licences(spark):
     grant = "This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."
     texts = [None, "", "No licence here.", "a | b |\nReleased under the MIT License.", grant, "Licensed under CC BY-NC 4.0.\nLicensed under the Apache License, Version 2.0."]
@@ -124,6 +143,26 @@ copyright notice and this permission notice appear in all copies."""
  * modify it under the terms of the GNU {}General Public License
  * as published by the Free Software Foundation; either version {}
  * of the License, or (at your option) any later version."""
+    bsd = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+
+3. Neither the name of Example Inc. nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission."""
+    zlib = """This software is provided 'as-is', without any express or implied
+warranty. In no event will the authors be held liable for any damages
+arising from the use of this software.
+
+Permission is granted to anyone to use this software for any purpose,
+including commercial applications, and to alter it and redistribute it
+freely, subject to the following restrictions:"""
     epl = "This program and the accompanying materials are made\navailable under the terms of the Eclipse Public License 2.0\nwhich is available at https://www.eclipse.org/legal/epl-2.0/"
     expected = [
         (mit, ["MIT"]),
@@ -136,6 +175,22 @@ copyright notice and this permission notice appear in all copies."""
         ("// SPDX-License-Identifier: MIT OR Apache-2.0\nint x;", ["Apache-2.0", "MIT"]),
         ("# SPDX-License-Identifier: GPL-2.0+", ["GPL-2.0-or-later"]),
         ("MIT or Apache-2.0", []),
+        (bsd, ["BSD-3-Clause"]),
+        (bsd.partition("3. ")[0], ["BSD-2-Clause"]),
+        *[
+            (f"                    GNU {kind}GENERAL PUBLIC LICENSE\n                       Version {day}\n\n Copyright (C) the foundation\n\n{notice}", [name])
+            for kind, day, notice, name in (
+                ("", "3, 29 June 2007", gnu.format("program", "", "3"), "GPL-3.0-only"),
+                ("", "2, June 1991", gnu.format("program", "", "2"), "GPL-2.0-only"),
+                ("LESSER ", "2.1, February 1999", gnu.format("library", "Lesser ", "2.1"), "LGPL-2.1-only"),
+                ("LESSER ", "3, 29 June 2007", "", "LGPL-3.0-only"),
+                ("AFFERO ", "3, 19 November 2007", "", "AGPL-3.0-only"),
+            )
+        ],
+        ("                                 Apache License\n                           Version 2.0, January 2004", ["Apache-2.0"]),
+        ("Mozilla Public License Version 2.0\n==================================", ["MPL-2.0"]),
+        ("Boost Software License - Version 1.0 - August 17th, 2003\n\nPermission", ["BSL-1.0"]),
+        (zlib, ["Zlib"]),
     ]
     docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(expected)], "doc_id long, text string")
     found = {r.doc_id: r.licences for r in licence_scan(docs).collect()}

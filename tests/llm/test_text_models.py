@@ -59,7 +59,7 @@ def test_language_of_known_and_unseen_words(spark):
     rng = random.Random(2)
     rows = [(sentence(rng, WORDS[lang]), lang) for lang in WORDS for _ in range(30)] + [(None, "en"), ("nobody knows", None)]
     model = fit_language_model(spark.createDataFrame(rows, "text string, lang string"))
-    asked = [("The bridge was over", "en"), ("Das Haus war mit", "de"), ("brückenstein", "de"), (None, "und"), ("", "und"), ("12 %", "und")]
+    asked = [("The bridge was over", "en"), ("Das Haus war mit", "de"), ("brückenstein", "de"), (None, "und"), ("", "und"), ("12 %", "und"), ("½ ²", "und"), ("the " * 300_000, "en")]
     docs = spark.createDataFrame(asked, "text string, language string")
     found = docs.select("language", model.predict(spark, F.col("text")).alias("found")).collect()
     assert [r.found.language for r in found] == [r.language for r in found]
