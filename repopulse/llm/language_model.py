@@ -9,6 +9,10 @@ at all. The pair counts more if the pair before it was known too, as in a passag
 the training texts repeat. Word probabilities are those of their step: the step's share of
 all tokens dealt equally among its words. One more word stands for all unseen ones.
 
+After any word, the chances of all next words add up to one at most, but for about 1% from pairs
+that the filter finds by mistake. To keep to that in a corpus of any size, a pair can raise its
+word's own chance only so many times, and the more probes have found the pair, the more.
+
 The filter grows with the corpus and is never held in one place: it is cut into sections of
 bounded size by the n-grams' hashes. To count, each task sorts and counts its n-grams, and Spark
 brings the parts of each section together. To score, texts are joined to chunks; each chunk asks
@@ -32,7 +36,12 @@ from repopulse.llm.words import mix, spaced_words, text_bytes, word_hashes
 from repopulse.session import stored
 
 STEP = math.sqrt(2)
-BITS_PER_ENTRY, PROBES = 12, 4
+# Probes of the first step, which most n-grams don't pass, and of each later one.
+PROBES, BITS_PER_PROBE = (8, 5), 2
+# The share of bits that such a filter sets, and so the chance that a probe hits by mistake.
+FILLED = 1 - math.exp(-1 / BITS_PER_PROBE)
+# The most that pairs found by mistake add to the chances of the next word.
+MISTAKEN = 0.01
 # The pair's share in the mixture, after an unknown and after a known pair.
 PAIR_WEIGHTS = (0.05, 0.8)
 # Tokens that are counted or scored at once, and n-grams that a section holds at most.
@@ -72,18 +81,42 @@ def _starts(lengths: np.ndarray) -> np.ndarray:
     return first
 
 
-def _probe(hashes: np.ndarray, step: int, i: int, bits: int) -> np.ndarray:
-    return (mix(hashes, 1000 + PROBES * step + i) % np.uint64(bits)).astype(np.int64)
+def _steps_of(counts: np.ndarray) -> np.ndarray:
+    """Steps of the logarithmic scale: 0 for 1, 1 for 2, 2 for 3, 3 for 4 and 5, 4 for 6 and 7 ..."""
+    steps = np.floor(np.log(counts) / math.log(STEP) + 1e-9).astype(np.int64)
+    # No whole number lies between the scale's first step and its third.
+    return np.where(steps > 0, steps - 1, 0)
+
+
+def _least(steps: np.ndarray) -> np.ndarray:
+    """The least count of each step; 0 for step -1."""
+    return np.where(steps > 0, STEP ** (steps + 1.0), steps + 1.0)
+
+
+def _most_lift(steps: np.ndarray) -> np.ndarray:
+    """How many times its own chance a word may reach after another, by the step of the pair.
+
+    A step that mistakes one pair in n may lift by a share of n; the shares halve from step to step.
+    """
+    probes = PROBES[0] + PROBES[1] * steps.astype(float)
+    return MISTAKEN * FILLED**-probes * 0.5 ** (steps + 1.0)
+
+
+def _places(hashes: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the n-grams' first probe lies, and how far it is to each next one."""
+    return mix(hashes, 1000 + 2 * step), mix(hashes, 1001 + 2 * step)
 
 
 def _section_filter(hashes: np.ndarray, steps: np.ndarray) -> bytes:
     """A Bloom filter with one entry for each n-gram and step up to its own."""
-    size = 8 * (int((steps + 1).sum()) * BITS_PER_ENTRY // 8 + 1)
+    probes = PROBES[0] * len(steps) + PROBES[1] * int(steps.sum())
+    size = 8 * (probes * BITS_PER_PROBE // 8 + 1)
     bits = np.zeros(size, bool)
     for step in range(int(steps.max()) + 1 if len(steps) else 0):
-        some = hashes[steps >= step]
-        for i in range(PROBES):
-            bits[_probe(some, step, i, size)] = True
+        at, stride = _places(hashes[steps >= step], step)
+        for _ in range(PROBES[step > 0]):
+            bits[at % np.uint64(size)] = True
+            at += stride
     return np.packbits(bits, bitorder="little").tobytes()
 
 
@@ -92,11 +125,11 @@ def _steps(section: bytes, hashes: np.ndarray) -> np.ndarray:
     bits = np.frombuffer(section, np.uint8)
     found, left, step = np.full(len(hashes), -1, np.int8), np.arange(len(hashes)), 0
     while len(left):
-        keys = hashes[left]
-        for i in range(PROBES):
-            at = _probe(keys, step, i, 8 * len(bits))
-            hit = (bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
-            left, keys = left[hit], keys[hit]
+        at, stride = _places(hashes[left], step)
+        for _ in range(PROBES[step > 0]):
+            place = (at % np.uint64(8 * len(bits))).astype(np.int64)
+            hit = (bits[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
+            left, at, stride = left[hit], at[hit] + stride[hit], stride[hit]
         found[left] = step
         step += 1
     return found
@@ -175,7 +208,7 @@ class LanguageModel:
             order = table["order"][0].as_py()
             found, inverse = np.unique(_joined(table["ngrams"], KEYS[order]), return_inverse=True)
             totals = np.bincount(inverse, _joined(table["times"], np.uint32), len(found)).astype(np.int64)
-            steps = np.floor(np.log(totals) / math.log(STEP) + 1e-9).astype(np.int64)
+            steps = _steps_of(totals)
             # Of pairs, only the filter is needed.
             shown = slice(None) if order == 0 else slice(0)
             return pa.table(
@@ -273,13 +306,12 @@ class LanguageModel:
             tokens, inner = _unpacked(chunk["types"][0].as_py(), chunk["ranks"][0].as_py()), ~_starts(lengths)
             places = [np.unique(hashes, return_inverse=True)[1] for hashes in _ngrams(tokens, inner)]
             steps, times = _joined(answers["steps"], np.int8).astype(np.int64), _joined(answers["times"], np.int64)
-            word, pair, weight = np.full(len(tokens), -1), np.full(len(tokens), -1), np.zeros(len(tokens))
-            word[inner], pair[inner], seen = steps[places[0]], steps[len(times) :][places[1]], times[places[0]]
-            weight[inner] = np.log10(seen + 1.0) - everything
-            known = np.zeros(len(tokens))
-            known[inner] = seen > 0
+            word, pair = np.full(len(tokens), -1), np.full(len(tokens), -1)
+            count, weight = np.zeros(len(tokens), np.int64), np.zeros(len(tokens))
+            word[inner], pair[inner], count[inner] = steps[places[0]], steps[len(times) :][places[1]], times[places[0]]
+            weight[inner] = np.log10(count[inner] + 1.0) - everything
             text = np.repeat(np.arange(len(lengths)), lengths)
-            totals = [np.bincount(text, values, len(lengths)) for values in (known, weight, _chances(word, pair, inner, by_step))]
+            totals = [np.bincount(text, values, len(lengths)) for values in (count > 0, weight, _chances(word, pair, count, inner, by_step))]
             columns = [chunk["kept"].combine_chunks().flatten(), lengths - 1, totals[0].astype(np.int64), *totals[1:]]
             return pa.table(columns, ["kept", "n_tokens", "n_known", "base_score", "score"])
 
@@ -290,12 +322,12 @@ class LanguageModel:
         return scored.select(*[F.col("kept")[name].alias(column) for column, name in zip(keep, names, strict=True)], *figures.names[1:])
 
 
-def _chances(word: np.ndarray, pair: np.ndarray, inner: np.ndarray, by_step: np.ndarray) -> np.ndarray:
-    """Each token's log10 probability from the steps of its word and of the pair it ends."""
-    step_before = np.concatenate([[-1], word[:-1]])
-    # The start mark isn't a counted token; nothing is mixed in after it.
-    mixed = inner & (step_before >= 0) & np.concatenate([[False], inner[:-1]])
+def _chances(word: np.ndarray, pair: np.ndarray, count: np.ndarray, inner: np.ndarray, by_step: np.ndarray) -> np.ndarray:
+    """Each token's log10 probability from its word's step, its pair's step and the count of the word before."""
+    before = np.concatenate([[0], count[:-1]])
+    # The start mark has no count, so nothing is mixed in after it.
     after_known = np.concatenate([[False], pair[:-1] >= 0])
-    weight = np.where(mixed, np.where(after_known, PAIR_WEIGHTS[1], PAIR_WEIGHTS[0]), 0.0)
-    follows = np.where(pair >= 0, np.minimum(1.0, STEP ** (pair - step_before).astype(float)), 0.0)
-    return np.where(inner, np.log10(weight * follows + (1 - weight) * 10.0 ** by_step[word]), 0)
+    weight = np.where(before > 0, np.where(after_known, PAIR_WEIGHTS[1], PAIR_WEIGHTS[0]), 0.0)
+    alone = 10.0 ** by_step[word]
+    follows = np.minimum(np.minimum(_least(pair), before) / np.maximum(before, 1), _most_lift(pair) * alone)
+    return np.where(inner, np.log10(weight * follows + (1 - weight) * alone), 0)

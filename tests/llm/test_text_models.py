@@ -4,9 +4,11 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from repopulse.llm import language_model
 from repopulse.llm.language import fit_language_model
 from repopulse.llm.language_model import LanguageModel
 from repopulse.llm.quality import fit_quality_model, outline
@@ -91,6 +93,33 @@ def test_probabilities_match_exact_word_counts(spark):
     assert repeated[0] > repeated[1]
 
 
+def test_chances_of_all_short_texts_add_up_to_one_at_most(spark):
+    rng = random.Random(4)
+    words = [f"w{i}" for i in range(30)]
+    # Texts of up to two words, in which a few pairs are frequent.
+    texts = [" ".join(words[int(rng.random() ** 3 * 30)] for _ in range(rng.randrange(3))) for _ in range(2000)]
+    model = LanguageModel(spark.createDataFrame([(t,) for t in texts], "text string"))
+    known = [*words, "unseen"]
+    every = ["", *known, *(f"{a} {b}" for a in known for b in known)]
+    scores = [r.score for r in model.score(spark.createDataFrame([(t,) for t in every], "text string")).collect()]
+    assert 0.5 < sum(10**score for score in scores) < 1.01
+
+
+def test_next_words_add_up_to_one_with_a_million_known_words():
+    numbers = np.random.default_rng(5).integers(0, 1 << 63, 1_200_000).astype(np.uint64)
+    pairs, unseen = numbers[:200_000], numbers[200_000:]
+    built = language_model._section_filter(pairs, np.arange(200_000) % 3)
+    found = np.concatenate([language_model._steps(built, pairs[:1]), language_model._steps(built, unseen)])
+    assert found[0] == 0
+    # All words are equally frequent and follow a word that occurs once, twice or often.
+    by_step = np.log10([1 / len(found), 1 / len(found)])
+    for before in (1, 2, 50):
+        word, pair = np.zeros(2 * len(found), int), np.full(2 * len(found), -1)
+        count, inner = np.full(2 * len(found), before), np.ones(2 * len(found), bool)
+        pair[1::2] = found
+        assert (10 ** language_model._chances(word, pair, count, inner, by_step)[1::2]).sum() < 1.01
+
+
 def test_rare_words_and_pairs_count_in_a_large_corpus(spark):
     common = spark.range(36).select(F.repeat(F.lit("a "), 1 << 20).alias("text"))
     rare = spark.createDataFrame([("one quick brown fox jumps",)], "text string")
