@@ -157,7 +157,7 @@ def general_snapshot(
     )
     state = F.lower(F.col("state"))
     pull_counts = (
-        pulls.select("run_id", "repo", "number", state.alias("state"))
+        only_selected(pulls.select("run_id", "repo", "number", state.alias("state")), targets)
         .where(F.col("state").isin("open", "closed"))
         .distinct()
         .groupBy("run_id", "repo")
@@ -167,7 +167,7 @@ def general_snapshot(
         )
     )
     recent = (
-        commit_dates(commits)
+        only_selected(commit_dates(commits), targets)
         .join(general_runs, "run_id")
         .where(within_lookback("committed_at", "started_at", days))
         .select("run_id", "repo", "sha")

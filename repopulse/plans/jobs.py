@@ -192,28 +192,25 @@ def reused_history(spark: SparkSession, base_dir: str, metric: str) -> DataFrame
 
 
 def commit_erosion_audit(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Days whose stored commit count is below the distinct commits the batches saw."""
+    """Days whose stored commit count is below the distinct commits the batches saw.
+
+    The history stores the count of the last run that saw the day. That run's commits are those
+    last seen in it, so one pass over the commits gives both counts.
+    """
     land = _land(spark, base_dir)
-    history = history_rows(spark, base_dir, "commits")
-    seen = (
-        extract.run_commits(
-            land.fetch_runs, land.repo_listings, land.commit_payloads, days=LOOKBACK_DAYS, metric="commits"
-        )
-        .select("date", "repo", "sha")
-        .distinct()
-        .groupBy("date", "repo")
-        .agg(F.count(F.lit(1)).alias("seen_commits"))
-    )
+    runs = land.fetch_runs
+    batches = extract.run_commits(runs, land.repo_listings, land.commit_payloads, days=LOOKBACK_DAYS, metric="commits")
+    last_seen = F.max(F.struct("started_at", "run_id")).alias("last_seen")
     return (
-        history.join(seen, ["date", "repo"])
-        .where(F.col("commits") < F.col("seen_commits"))
-        .select(
-            "date",
-            "repo",
-            F.col("commits").alias("history_commits"),
-            "seen_commits",
-            (F.col("seen_commits") - F.col("commits")).alias("lost"),
-        )
+        batches.join(runs.select("run_id", "started_at"), "run_id")
+        .groupBy("date", "repo", "sha")
+        .agg(last_seen)
+        .groupBy("date", "repo", "last_seen")
+        .agg(F.count(F.lit(1)).alias("commits"))
+        .groupBy("date", "repo")
+        .agg(F.max_by("commits", "last_seen").alias("history_commits"), F.sum("commits").alias("seen_commits"))
+        .where(F.col("history_commits") < F.col("seen_commits"))
+        .withColumn("lost", F.col("seen_commits") - F.col("history_commits"))
     )
 
 

@@ -103,6 +103,24 @@ class HistoryTable:
         row = self.spark.createDataFrame([(number, state.buckets, slots)], IN_USE).coalesce(1)
         row.write.mode("overwrite").option("partitionOverwriteMode", "static").json(f"{self.path}/in_use/{number % 2}")
 
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the columns that are stored."""
+        raise NotImplementedError
+
+    def rewrite(self, rows: DataFrame, touched: DataFrame) -> None:
+        """Make ``rows`` the content of every part that ``touched`` has a row of; other parts stay.
+
+        Rows of ``rows`` in other parts are ignored.
+        """
+        parts = self._names(self._conform(touched))
+
+        def replace(rows: DataFrame) -> None:
+            found = self._names(rows)
+            self._put(self._in_use(), rows, found, set(parts) - set(found))
+
+        if parts:
+            self._persisted(self._conform(rows).where(self._name().isin(parts)), replace)
+
     def _persisted(self, rows: DataFrame, use: Callable[[DataFrame], None]) -> None:
         """Run ``use`` on rows that are computed once."""
         rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
@@ -185,10 +203,15 @@ class LabelsHistory(HistoryTable):
     def read(self) -> DataFrame:
         return self._rows(self._in_use()).select(*self.columns)
 
+    read_stored = read
+
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        bucket = F.pmod(F.xxhash64("repo"), F.lit(self._in_use().buckets)).cast("int").alias("bucket")
+        return rows.select(*self.columns, bucket).distinct()
+
     def upsert(self, batch: DataFrame) -> None:
         """Add the rows of ``batch`` that are new, rewriting only their buckets."""
         state = self._in_use()
-        bucket = F.pmod(F.xxhash64("repo"), F.lit(state.buckets)).cast("int").alias("bucket")
 
         def add(batch: DataFrame) -> None:
             new = batch.subtract(self._rows(state, self._names(batch)))
@@ -198,7 +221,7 @@ class LabelsHistory(HistoryTable):
             if buckets:
                 self._put(state, self._rows(state, buckets).unionByName(new), buckets)
 
-        self._persisted(batch.select(*self.columns, bucket).distinct(), add)
+        self._persisted(self._conform(batch), add)
 
     write = upsert
 
