@@ -110,9 +110,12 @@ def fit_language_model(docs: DataFrame, texts_per_language: int = 500) -> Langua
     languages are as likely, a text gets the first by name.
     """
     labelled = docs.select("text", "lang", F.xxhash64("text").alias("hash")).where("text is not null and lang is not null")
-    first = Window.partitionBy("lang").orderBy("hash")
-    chosen = labelled.select("lang", "hash").withColumn("place", F.dense_rank().over(first)).where(F.col("place") <= texts_per_language)
-    chosen = stored(chosen.select("lang", "hash").distinct(), "language-sample")
+    chosen = labelled.select("lang", "hash").distinct().withColumn("part", F.pmod("hash", F.lit(256)))
+    # The smallest hashes of each part first, so that no task gets all texts of a frequent language.
+    for keys in (["lang", "part"], ["lang"]):
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy("hash"))
+        chosen = chosen.withColumn("place", place).where(F.col("place") <= texts_per_language)
+    chosen = stored(chosen.select("lang", "hash"), "language-sample")
     sample = labelled.join(F.broadcast(chosen), ["lang", "hash"]).groupBy("lang", "hash").agg(F.min("text").alias("text"))
     split = F.split(F.lower("text"), r"[^\p{L}]+")
     words = stored(
