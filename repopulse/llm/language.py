@@ -110,7 +110,7 @@ def fit_language_model(docs: DataFrame, texts_per_language: int = 500) -> Langua
     languages are as likely, a text gets the first by name.
     """
     labelled = docs.select("text", "lang", F.xxhash64("text").alias("hash")).where("text is not null and lang is not null")
-    chosen = labelled.select("lang", "hash").distinct().withColumn("part", F.pmod("hash", F.lit(256)))
+    chosen = labelled.select("lang", "hash").distinct().withColumn("part", F.pmod("hash", F.lit(16)))
     # The smallest hashes of each part first, so that no task gets all texts of a frequent language.
     for keys in (["lang", "part"], ["lang"]):
         place = F.row_number().over(Window.partitionBy(*keys).orderBy("hash"))
