@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from repopulse.llm.embedding_links import _Quantised, embedding_links, linked
+from repopulse.llm.embedding_links import _Quantised, deal_tiles, embedding_links, linked
 from repopulse.llm.near_duplicates import BANDS, ROWS, near_duplicates, sketch
 
 
@@ -94,3 +94,33 @@ def test_embedding_links_match_all_pairs(spark):
     assert len(found) == len(rows)
     for i, component in expected.items():
         assert (found[i].component_id, found[i].n_links) == (component, sum(i in link for link in links))
+
+
+def test_tiles_without_links_are_left_out(spark):
+    rng = np.random.default_rng(5)
+    # Tight groups of directions, a chain between two of them, and stray vectors of any direction.
+    vectors = np.repeat(rng.normal(size=(20, 12)), 25, axis=0) + rng.normal(scale=0.12, size=(500, 12))
+    steps = np.linspace(0, 1, 12)[:, None]
+    vectors = np.vstack([vectors, vectors[:1] * steps + vectors[30:31] * (1 - steps), rng.normal(size=(88, 12))])
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(vectors)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    units = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    close = units @ units.T >= 0.93
+    links = [(int(a), int(b)) for a, b in zip(*np.nonzero(np.triu(close, 1)))]
+    expected = components(range(600), links)
+    found = {r.vec_id: r for r in embedding_links(table, block=30).collect()}
+    assert {i: r.component_id for i, r in found.items()} == expected
+    assert all(r.n_links == close[i].sum() - 1 for i, r in found.items())
+
+    classes = table.selectExpr("label", "vec_id", "1L as copies", "embedding as vector")
+    copies = deal_tiles(classes, 0.93, block=30).count()
+    assert copies < 600 * 20 / 2
+
+
+def test_very_long_and_short_vectors_and_empty_tables(spark):
+    rows = [(1, [1e200, 1e200], 1), (2, [3e-310, 3e-310], 1), (3, [-1.0, 1.0], 1), (4, [1.0], 1), (5, [2.0], 1)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    assert {r.vec_id: (r.n_links, r.component_id) for r in embedding_links(table).collect()} == {
+        1: (1, 1), 2: (1, 1), 3: (0, 3), 4: (1, 4), 5: (1, 4)
+    }
+    assert embedding_links(table.where("false")).count() == 0
