@@ -5,6 +5,7 @@ from repopulse.functions.columns import (
     MICROS_PER_DAY,
     label_color,
     label_names,
+    packed_sha,
     parse_count,
     utc_date,
     within_lookback,
@@ -15,6 +16,7 @@ __all__ = [
     "MICROS_PER_DAY",
     "label_color",
     "label_names",
+    "packed_sha",
     "parse_count",
     "utc_date",
     "within_lookback",

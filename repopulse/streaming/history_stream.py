@@ -35,6 +35,7 @@ from repopulse.operators.selection import runs_fetching
 from repopulse.plans.histories import batches, fold, label_rows
 from repopulse.plans.store import DatedHistory, LabelsHistory
 from repopulse.schemas import LANDED
+from repopulse.session import stored
 from repopulse.sources import Landing
 
 SOURCES: dict[str, tuple[str, ...]] = {
@@ -121,7 +122,8 @@ class HistoryStream:
 
     def landed(self, touched_runs: DataFrame) -> Landing:
         """The landed rows of the given runs."""
-        runs = touched_runs.distinct()
+        # Written once, their size is known, so that Spark can broadcast them instead of shuffling payloads.
+        runs = stored(touched_runs.distinct(), "touched_runs")
         near = run_ranges(runs)
         frames = {t: self.spark.read.schema(LANDED[t]).parquet(p).where(near).join(runs, "run_id", "left_semi") for t, p in self.landing.items()}
         return self.lookups.with_tables(frames=frames)

@@ -305,3 +305,13 @@ def test_upsert_rewrites_only_touched_dates(spark):
     after = files()
     assert [d for d in days if before[d] != after[d]] == [days[2]]
     assert rows(store.read(), "date", "commits") == [(d, 7 if d == days[2] else 1) for d in days]
+
+
+def test_packed_ids_differ_where_the_ids_do(spark):
+    from repopulse.functions import packed_sha
+
+    # Made-up ids: digits in both cases, a line end, and a text whose own bytes are those of a packed id.
+    ids = ["a" * 40, "A" * 40, "a" * 40 + "\n", "a" * 39, "61" * 20, "a" * 20, "", None]
+    packed = [row[0] for row in spark.createDataFrame([(i,) for i in ids], "sha string").select(packed_sha("sha")).collect()]
+    assert len(set(packed)) == len(ids)
+    assert len(packed[0]) == 20 and packed[-1] is None

@@ -6,7 +6,7 @@ from landed import commit, listing, run, write_landed
 from repopulse.plans import jobs
 from repopulse.schemas import LANDED
 from repopulse.sources import Landing
-from repopulse.streaming import HistoryStream
+from repopulse.streaming import SOURCES, HistoryStream
 
 
 def _history(df):
@@ -45,3 +45,16 @@ def test_commit_stream_matches_refresh_whatever_the_arrival(spark):
     # Run 2 is the newest run holding 2025-11-02, so its count of 2 replaces run 1's 4;
     # 2025-11-01 is only in run 1's batch.
     assert [(d.isoformat(), n) for d, _, n in expected] == [("2025-11-01", 1), ("2025-11-02", 2)]
+
+
+def test_runs_of_a_micro_batch_are_written_once(spark):
+    # Made-up run and commits. The runs' size must be known, or payloads are shuffled to find theirs.
+    base = write_landed(spark, {"fetch_runs": [run(1)], "repo_listings": [listing(1, "x")],
+                                "commit_payloads": [commit(1, "acme/x", "a" * 40, "2025-10-31T10:00:00")]})
+    folders = {t: f"{base}/{t}.parquet" for t in SOURCES["commits"]}
+    stream = HistoryStream(spark, "commits", folders, Landing(spark, base), f"{base}/history", f"{base}/checkpoint")
+    touched = Landing(spark, base).commit_payloads.repartition(3).select("run_id")
+    landed = stream.landed(touched).commit_payloads
+    assert landed.count() == 1
+    plan = landed._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "RoundRobin" not in plan
