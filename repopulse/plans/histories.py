@@ -59,13 +59,20 @@ def general_batches(land: Landing) -> DataFrame:
     return with_precedence(snap, runs)
 
 
+def label_batches(land: Landing) -> DataFrame:
+    """Every run's open issue-label rows."""
+    return issue_labels(land.fetch_runs, land.repo_listings, land.issue_payloads).withColumnRenamed("run_id", "_run_id")
+
+
 def label_rows(land: Landing) -> DataFrame:
     """Every run's open issue-label rows, without the run."""
-    return issue_labels(land.fetch_runs, land.repo_listings, land.issue_payloads).select("repo", "label", "issue_nr")
+    return label_batches(land).select("repo", "label", "issue_nr")
 
 
 def batches(land: Landing, metric: str) -> DataFrame:
-    """Batch rows of all runs for a dated metric, with precedence columns."""
+    """Batch rows of all runs for a metric; those of dated ones have precedence columns."""
+    if metric == "labels":
+        return label_batches(land)
     if metric == "commits":
         return commits_batches(land)
     if metric in ("views", "clones"):
@@ -74,7 +81,7 @@ def batches(land: Landing, metric: str) -> DataFrame:
         return referrer_batches(land)
     if metric == "general":
         return general_batches(land)
-    raise ValueError(f"unknown dated metric {metric!r}")
+    raise ValueError(f"unknown metric {metric!r}")
 
 
 def fold(batch_rows: DataFrame, metric: str, by_site: bool = False) -> DataFrame:
@@ -83,19 +90,22 @@ def fold(batch_rows: DataFrame, metric: str, by_site: bool = False) -> DataFrame
     return keep_last(batch_rows, keys, list(RUN_ORDER))
 
 
-def refresh_dated(spark: SparkSession, land: Landing, metric: str, path: str, by_site: bool = False) -> DatedHistory:
+def refresh_dated(
+    spark: SparkSession, land: Landing, metric: str, path: str, by_site: bool = False, fetched: DataFrame | None = None
+) -> DatedHistory:
     """Fold every landed run's batch of ``metric`` into the history at ``path``.
 
     Existing stored rows take part by their own run precedence, so a re-run over the
     same input rewrites the same rows (idempotent), and a rerun after more runs landed
     only changes the keys those runs touch. Referrer responses that cannot be used are set
-    aside under ``<path>_rejects``, with their ids and the reason.
+    aside under ``<path>_rejects``, with their ids and the reason. ``fetched`` has the rows of
+    `batches`, if they are at hand.
     """
     base = "referrers" if metric == "referrers_by_site" else metric
     store = DatedHistory(spark, path, base)
     if by_site:
         store.keys = ["date", "repo", "site"]
-    folded = fold(batches(land, metric), base, by_site)
+    folded = fold(batches(land, metric) if fetched is None else fetched, base, by_site)
     if store.exists():
         store.upsert(folded, batch_wins=False)
     else:
@@ -106,10 +116,11 @@ def refresh_dated(spark: SparkSession, land: Landing, metric: str, path: str, by
     return store
 
 
-def refresh_labels(spark: SparkSession, land: Landing, path: str) -> LabelsHistory:
+def refresh_labels(spark: SparkSession, land: Landing, path: str, fetched: DataFrame | None = None) -> LabelsHistory:
     """Union every run's open issue-label rows into the labels history at ``path``."""
     store = LabelsHistory(spark, path)
-    store.upsert(label_rows(land).distinct())
+    rows = label_rows(land) if fetched is None else fetched.select("repo", "label", "issue_nr")
+    store.upsert(rows.distinct())
     return store
 
 

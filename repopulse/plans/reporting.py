@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repopulse.operators import audit, reports
+from repopulse.operators.selection import select_repos
 from repopulse.plans.exports import export_csv, read_history_csv, write_report
-from repopulse.plans.histories import refresh_dated, refresh_labels
+from repopulse.plans.histories import batches, refresh_dated, refresh_labels
 from repopulse.plans.legacy import COUNT_METRICS, legacy_rows, parsed_histories
 from repopulse.plans.store import DatedHistory, LabelsHistory, set_aside
 from repopulse.schemas import METRIC_ORDER
@@ -54,19 +55,26 @@ SUMMARY_SCHEMA = "item STRING, kind STRING, rows BIGINT"
 
 
 def refresh_histories(
-    spark: SparkSession, land: Landing, root: str, metrics: Iterable[str] = METRIC_ORDER, parallel: int = 3
+    spark: SparkSession,
+    land: Landing,
+    root: str,
+    metrics: Iterable[str] = METRIC_ORDER,
+    parallel: int = 3,
+    fetched: dict[str, DataFrame] | None = None,
 ) -> dict[str, DataFrame]:
     """Refresh the selected histories under ``root``; returns each one read back.
 
     The histories are independent, so up to ``parallel`` of them are refreshed at once:
     Spark runs jobs submitted from several threads side by side, which keeps the cluster
-    busy while one job waits on a small stage.
+    busy while one job waits on a small stage. ``fetched`` has each metric's batch rows, if
+    they are at hand.
     """
 
     def refresh(metric: str) -> DataFrame:
+        rows = fetched[metric] if fetched else None
         if metric == "labels":
-            return refresh_labels(spark, land, f"{root}/labels").read()
-        return refresh_dated(spark, land, metric, f"{root}/{metric}").read()
+            return refresh_labels(spark, land, f"{root}/labels", rows).read()
+        return refresh_dated(spark, land, metric, f"{root}/{metric}", fetched=rows).read()
 
     selected = list(metrics)
     shared_dir(spark)
@@ -174,10 +182,10 @@ def summary(spark: SparkSession, tables: dict[str, DataFrame], kind: str) -> Dat
     return _union(spark, counts)
 
 
-def refresh_all(spark: SparkSession, land: Landing, root: str) -> DataFrame:
+def refresh_all(spark: SparkSession, land: Landing, root: str, fetched: dict[str, DataFrame] | None = None) -> DataFrame:
     """Refresh all six histories under ``root``, set rejected payloads aside there, and
     return every history row in one table."""
-    histories = refresh_histories(spark, land, root)
+    histories = refresh_histories(spark, land, root, fetched=fetched)
     audit.payload_rejects(
         land.commit_payloads, land.view_traffic, land.clone_traffic, land.referrer_responses
     ).write.mode("errorifexists").parquet(f"{root}/rejected_payloads")
@@ -191,11 +199,21 @@ def refresh_all_histories(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def histories_without_exclusions(spark: SparkSession, base_dir: str) -> DataFrame:
     """All histories as they are without the runs' exclusion lists; ``hidden`` marks the rows
-    that the lists keep out of the usual histories. Forks stay out."""
+    that the lists keep out of the usual histories. Forks stay out.
+
+    What a run fetched of a repository doesn't depend on the lists, so it is extracted once. Its
+    rows are marked while they still lie by run and repository, which saves a shuffle.
+    """
     land = Landing(spark, base_dir)
-    everyone = land.fetch_runs.withColumn("excluded", F.lit(None).cast("array<string>"))
-    full = refresh_all(spark, land.with_tables(frames={"fetch_runs": everyone}), job_dir(spark, "histories_unexcluded"))
-    usual = refresh_all(spark, land, job_dir(spark, "histories"))
+    everyone = land.with_tables(frames={"fetch_runs": land.fetch_runs.withColumn("excluded", F.lit(None).cast("array<string>"))})
+    listed = select_repos(land.fetch_runs, land.repo_listings)
+    listed = listed.select(F.col("run_id").alias("_run_id"), "repo", F.lit(True).alias("_listed"))
+    fetched = {
+        metric: stored(batches(everyone, metric).join(listed, ["_run_id", "repo"], "left"), f"fetched_{metric}")
+        for metric in METRIC_ORDER
+    }
+    full = refresh_all(spark, everyone, job_dir(spark, "histories_unexcluded"), fetched)
+    usual = refresh_all(spark, land, job_dir(spark, "histories"), {metric: rows.where("_listed") for metric, rows in fetched.items()})
     # Grouping takes two nulls as equal, which a join would not.
     both = full.withColumn("_usual", F.lit(False)).unionByName(usual.withColumn("_usual", F.lit(True)))
     found = both.groupBy(*full.columns).agg(F.bool_or("_usual").alias("_known"), F.bool_and("_usual").alias("_only_usual"))

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from landed import commit, listing, run, ts, write_landed
-from repopulse.plans import jobs, reporting
+from repopulse.plans import histories, jobs, reporting
 
 DAY, NEXT = dt.date(2025, 11, 1), dt.date(2025, 11, 2)
 
@@ -53,6 +53,14 @@ def test_histories_without_exclusions(spark, landed_dir):
     assert len(rows(found, history="general")) == 2 * 2 * 5
 
 
+def test_exclusions_off_and_on_share_one_extraction(spark, landed_dir, monkeypatch):
+    extracted = []
+    commits_batches = histories.commits_batches
+    monkeypatch.setattr(histories, "commits_batches", lambda land: extracted.append(land) or commits_batches(land))
+    reporting.histories_without_exclusions(spark, landed_dir)
+    assert len(extracted) == 1
+
+
 def test_backfill_keeps_untouched_legacy_rows(spark, landed_dir):
     found = reporting.backfill_all_histories(spark, landed_dir).cache()
     # The later legacy line of 1 October has no count, so that day has no row.
