@@ -18,13 +18,14 @@ import json
 import os
 import unicodedata
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 from itertools import chain
+from weakref import WeakKeyDictionary
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -202,15 +203,22 @@ class BytePairDecoder:
         return self._pieces[index[:-1]].tobytes()
 
 
-# A worker process builds these once for a vocabulary, whatever the number of tasks that it runs.
-@lru_cache(maxsize=2)
-def _encoder(definition: str) -> BytePairEncoder:
-    return BytePairEncoder(definition)
+# A worker process builds these once for a broadcast vocabulary, whatever the number of tasks that it
+# runs. They go with the broadcast, or later work in the same process would lack their memory.
+_encoders: WeakKeyDictionary[Broadcast, BytePairEncoder] = WeakKeyDictionary()
+_decoders: WeakKeyDictionary[Broadcast, BytePairDecoder] = WeakKeyDictionary()
 
 
-@lru_cache(maxsize=2)
-def _decoder(definition: str) -> BytePairDecoder:
-    return BytePairDecoder(definition)
+def _encoder(definition: Broadcast) -> BytePairEncoder:
+    if definition not in _encoders:
+        _encoders[definition] = BytePairEncoder(definition.value)
+    return _encoders[definition]
+
+
+def _decoder(definition: Broadcast) -> BytePairDecoder:
+    if definition not in _decoders:
+        _decoders[definition] = BytePairDecoder(definition.value)
+    return _decoders[definition]
 
 
 class BytePairColumns:
@@ -228,14 +236,14 @@ class BytePairColumns:
             definition = spark.sparkContext.broadcast(file.read())
 
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            codec = _encoder(definition.value)
+            codec = _encoder(definition)
             for texts in batches:
                 ids = [codec.encode(text) for text in texts.to_pylist()]
                 offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
                 yield pa.ListArray.from_arrays(offsets, np.concatenate([*ids, np.empty(0, np.int32)]))
 
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            codec = _decoder(definition.value)
+            codec = _decoder(definition)
             for rows in batches:
                 yield pa.array([codec.decode(ids.values.to_numpy()) if ids.is_valid else None for ids in rows], pa.binary()).cast(pa.string())
 

@@ -1,9 +1,11 @@
 """Benchmark passages, byte pairs, page text, licences and shards on small made-up rows."""
 
+import gc
 import os
 import random
 import time
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -55,6 +57,18 @@ def test_passages_of_empty_tables(spark):
     assert benchmark_passages(docs.where("false"), items).count() == 0
 
 
+def test_workers_let_go_of_the_vocabulary_after_its_query(spark):
+    def encoders(batches):
+        for batch in batches:
+            gc.collect()
+            kept = sum(type(x).__name__ == "BytePairEncoder" for x in gc.get_objects())
+            yield pa.RecordBatch.from_arrays([pa.array([kept] * len(batch))], ["kept"])
+
+    texts = spark.range(8, numPartitions=8).select(F.col("id").cast("string").alias("text"))
+    assert texts.select(BytePairColumns(spark).encode(F.col("text")).alias("ids")).where("size(ids) > 0").count() == 8
+    assert {row.kept for row in texts.mapInArrow(encoders, "kept long").collect()} == {0}
+
+
 def test_byte_pairs_match_the_tokenizers_library(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer, rng = Tokenizer.from_file(path), random.Random(7)
