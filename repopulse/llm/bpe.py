@@ -31,6 +31,8 @@ from pyspark.sql import functions as F
 
 # Most words whose tokens a worker remembers; beyond it the memory starts anew.
 REMEMBERED_WORDS = 200_000
+# Texts of a batch that a worker holds as Python objects at once.
+TEXTS_AT_ONCE = 500
 
 
 def _byte_letters() -> dict[str, int]:
@@ -238,9 +240,12 @@ class BytePairColumns:
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             codec = _encoder(definition)
             for texts in batches:
-                ids = [codec.encode(text) for text in texts.to_pylist()]
-                offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-                yield pa.ListArray.from_arrays(offsets, np.concatenate([*ids, np.empty(0, np.int32)]))
+                parts = [pa.array([], pa.list_(pa.int32()))]
+                for start in range(0, len(texts), TEXTS_AT_ONCE):
+                    ids = [codec.encode(text) for text in texts.slice(start, TEXTS_AT_ONCE).to_pylist()]
+                    offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                    parts.append(pa.ListArray.from_arrays(offsets, np.concatenate([*ids, np.empty(0, np.int32)])))
+                yield pa.concat_arrays(parts)
 
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             codec = _decoder(definition)

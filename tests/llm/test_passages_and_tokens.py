@@ -69,6 +69,13 @@ def test_workers_let_go_of_the_vocabulary_after_its_query(spark):
     assert {row.kept for row in texts.mapInArrow(encoders, "kept long").collect()} == {0}
 
 
+def test_token_ids_stay_with_their_texts_in_large_batches(spark):
+    codec = BytePairColumns(spark)
+    texts = spark.range(1201, numPartitions=1).select(F.when(F.col("id") % 7 > 0, F.repeat(F.lit("a "), (F.col("id") % 7).cast("int"))).alias("text"))
+    sizes = texts.select("text", F.size(codec.encode(F.col("text"))).alias("n")).collect()
+    assert len(sizes) == 1201 and all(row.n == (row.text or "").count("a") for row in sizes)
+
+
 def test_byte_pairs_match_the_tokenizers_library(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer, rng = Tokenizer.from_file(path), random.Random(7)
