@@ -29,10 +29,10 @@ from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from repopulse.llm.words import TEXTS_AT_ONCE
+
 # Most words whose tokens a worker remembers; beyond it the memory starts anew.
 REMEMBERED_WORDS = 200_000
-# Texts of a batch that a worker holds as Python objects at once.
-TEXTS_AT_ONCE = 500
 
 
 def _byte_letters() -> dict[str, int]:

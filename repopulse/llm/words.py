@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -9,16 +11,19 @@ import xxhash
 # ASCII letters to lower case; every other ASCII character but a digit becomes a space.
 _ALPHANUMERIC = bytes((b + 32 if 65 <= b <= 90 else b) if chr(b).isalnum() or b > 127 else 32 for b in range(256))
 
+# Texts of a batch that are turned into Python objects at once.
+TEXTS_AT_ONCE = 500
+
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 _HALF = np.uint64(32)
 
 
-def text_bytes(texts: pa.Array) -> list[bytes | None]:
-    """The texts of an Arrow string column, undecoded."""
-    if isinstance(texts, pa.ChunkedArray):
-        texts = texts.combine_chunks()
-    return texts.cast(pa.large_binary() if pa.types.is_large_string(texts.type) else pa.binary()).to_pylist()
+def text_bytes(texts: pa.Array | pa.ChunkedArray) -> Iterator[bytes | None]:
+    """The texts of an Arrow string column, undecoded; few of them are Python objects at once."""
+    kind = pa.large_binary() if pa.types.is_large_string(texts.type) else pa.binary()
+    for start in range(0, len(texts), TEXTS_AT_ONCE):
+        yield from texts.slice(start, TEXTS_AT_ONCE).cast(kind).to_pylist()
 
 
 def spaced_words(text: bytes | None) -> list[bytes]:

@@ -4,6 +4,7 @@ import gc
 import os
 import random
 import time
+import tracemalloc
 
 import pyarrow as pa
 import pytest
@@ -15,6 +16,7 @@ from repopulse.llm.decontamination import benchmark_passages
 from repopulse.llm.html_text import render
 from repopulse.llm.licenses import licence_scan
 from repopulse.llm.sharding import shard
+from repopulse.llm.words import text_bytes
 
 
 def test_passages_match_a_plain_search(spark):
@@ -57,6 +59,19 @@ def test_passages_of_empty_tables(spark):
     assert benchmark_passages(docs.where("false"), items).count() == 0
 
 
+def test_few_texts_of_a_batch_are_python_objects_at_once():
+    texts = [None if i % 9 == 0 else f"{i} é " * 200 for i in range(5001)]
+    column = pa.chunked_array([pa.array(texts[:1700]), pa.array(texts[1700:])])
+    tracemalloc.start()
+    try:
+        size = sum(len(text or b"") for text in text_bytes(column))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < size / 4
+    assert list(text_bytes(column)) == [text and text.encode() for text in texts]
+
+
 def test_workers_let_go_of_the_vocabulary_after_its_query(spark):
     def encoders(batches):
         for batch in batches:
